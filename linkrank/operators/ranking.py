@@ -202,8 +202,15 @@ class IterationInfo:
 
 
 def planned_partitions(df: DataFrame) -> int:
-    """Partition count of ``df``'s physical plan, read without running a job."""
-    return int(df._jdf.queryExecution().executedPlan().outputPartitioning().numPartitions())
+    """Partition count of ``df``'s physical plan, read without running a job.
+
+    Under adaptive execution this is the count planned before any runtime
+    coalescing.
+    """
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.inputPlan()
+    return int(plan.outputPartitioning().numPartitions())
 
 
 def _latest_saved(spark: SparkSession, state_dir: str, limit: int) -> int | None:

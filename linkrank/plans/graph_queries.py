@@ -71,14 +71,34 @@ def wiki_edges(spark: SparkSession, sf_dir: str, keep=()) -> DataFrame:
     return E.wiki_edges(wiki_link_lines(spark, sf_dir), keep=keep)
 
 
-def web_ranks(spark: SparkSession, sf_dir: str, iterations: int = WEB_ITERATIONS, layout: Layout = Layout()) -> DataFrame:
-    """Web ranks; the stored lines follow the text reader's line ends."""
-    lines = table_lines(web_lines(spark, sf_dir))
+def web_ranks(
+    spark: SparkSession,
+    sf_dir: str,
+    iterations: int = WEB_ITERATIONS,
+    layout: Layout = Layout(),
+    text_line_ends: bool = False,
+) -> DataFrame:
+    """Web ranks over the stored lines.  With ``text_line_ends`` a CR at the
+    very end of a line counts as part of the line end, as when the lines are
+    read from a text file."""
+    lines = web_lines(spark, sf_dir)
+    if text_line_ends:
+        lines = table_lines(lines)
     return pagerank(E.whitespace_edges(lines), iterations, layout)
 
 
-def wiki_ranks(spark: SparkSession, sf_dir: str, iterations: int = WIKI_ITERATIONS, layout: Layout = Layout()) -> DataFrame:
-    lines = table_lines(wiki_link_lines(spark, sf_dir))
+def wiki_ranks(
+    spark: SparkSession,
+    sf_dir: str,
+    iterations: int = WIKI_ITERATIONS,
+    layout: Layout = Layout(),
+    text_line_ends: bool = False,
+) -> DataFrame:
+    """Wiki ranks over the stored link-file lines; without ``text_line_ends``
+    a trailing CR stays part of the last title."""
+    lines = wiki_link_lines(spark, sf_dir)
+    if text_line_ends:
+        lines = table_lines(lines)
     return pagerank(E.wiki_edges(lines), iterations, layout)
 
 
@@ -313,7 +333,7 @@ def rank_damping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def web_rank_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mean_rank(web_ranks(spark, sf_dir))
+    return mean_rank(web_ranks(spark, sf_dir, text_line_ends=True))
 
 
 def rank_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -359,7 +379,7 @@ def _traced(edges: DataFrame, iterations: int):
 def rank_survival_by_iteration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per iteration 0..15: ranked nodes, their mean rank (0.0 if none) and total."""
     rows = []
-    for k, ranks in _traced(E.whitespace_edges(table_lines(web_lines(spark, sf_dir))), WEB_ITERATIONS):
+    for k, ranks in _traced(web_edges(spark, sf_dir), WEB_ITERATIONS):
         rows.append(
             ranks.agg(
                 F.lit(k).cast("int").alias("iteration"),
@@ -375,7 +395,7 @@ def pagerank_iteration_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every wiki node's rank after each iteration 0..10 it is ranked in."""
     parts = [
         ranks.select("node", F.lit(k).cast("int").alias("iteration"), "rank")
-        for k, ranks in _traced(E.wiki_edges(table_lines(wiki_link_lines(spark, sf_dir))), WIKI_ITERATIONS)
+        for k, ranks in _traced(wiki_edges(spark, sf_dir), WIKI_ITERATIONS)
     ]
     return _union_all(parts)
 
@@ -383,7 +403,7 @@ def pagerank_iteration_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_change_last_iteration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ranks after 14 and 15 iterations side by side, with their difference."""
     kept = {}
-    for k, ranks in _traced(E.whitespace_edges(table_lines(web_lines(spark, sf_dir))), WEB_ITERATIONS):
+    for k, ranks in _traced(web_edges(spark, sf_dir), WEB_ITERATIONS):
         if k >= WEB_ITERATIONS - 1:
             kept[k] = ranks
     before = kept[WEB_ITERATIONS - 1].withColumnRenamed("rank", "rank_14")
@@ -432,7 +452,7 @@ def ranks_until_converged(
 
 
 def web_pagerank_until_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ranks_until_converged(E.whitespace_edges(table_lines(web_lines(spark, sf_dir))))
+    return ranks_until_converged(web_edges(spark, sf_dir))
 
 
 # ---------------------------------------------------------------- rank text round trips
@@ -440,14 +460,14 @@ def web_pagerank_until_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_text_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Web ranks written as rank lines, then read back as ``node, rank``."""
     path = scratch_path(spark, "rank-lines")
-    write_ranks(web_ranks(spark, sf_dir), path)
+    write_ranks(web_ranks(spark, sf_dir, text_line_ends=True), path)
     return read_ranks(spark, path)
 
 
 def rank_text_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Web ranks written as part files of rank lines: each line with its parsed node and rank."""
     path = scratch_path(spark, "rank-lines")
-    write_ranks(web_ranks(spark, sf_dir), path)
+    write_ranks(web_ranks(spark, sf_dir, text_line_ends=True), path)
     written = spark.read.text(path).withColumnRenamed("value", "line").where(F.col("line") != "")
     node, rank = parse_rank_line("line")
     return written.select("line", node.alias("node"), rank.alias("rank"))
@@ -456,7 +476,7 @@ def rank_text_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_text_sink_single(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Web ranks written into one data file: ``node, rank, data_files``."""
     path = scratch_path(spark, "rank-lines")
-    write_ranks(web_ranks(spark, sf_dir), path, single_file=True)
+    write_ranks(web_ranks(spark, sf_dir, text_line_ends=True), path, single_file=True)
     lines = spark.read.text(path).where(F.col("value") != "")
     files = lines.select(F.col("_metadata.file_path")).distinct().count()
     return read_ranks(spark, path).withColumn("data_files", F.lit(files).cast("long"))
