@@ -237,6 +237,10 @@ EXPORT_HOURLY_SQL = f"""SELECT date_trunc('hour', event_time) AS hour, country_c
   SELECT {_EVENT_TIME} AS event_time, {_COUNTRY} AS country_code FROM ({_DISTINCT_EXPORT}))
 WHERE event_time IS NOT NULL GROUP BY ALL"""
 
+EXPORT_STREAM_HOURLY_SQL = f"""SELECT date_trunc('hour', event_time) AS hour, country_code, count(*) AS readings FROM (
+  SELECT {_EVENT_TIME} AS event_time, {_COUNTRY} AS country_code FROM device_export)
+WHERE event_time IS NOT NULL GROUP BY ALL"""
+
 EXPORT_DEVICE_SUMMARY_SQL = f"""SELECT device_id, count(*) AS readings, min(event_time) AS first_time,
        max(event_time) AS last_time, avg(t) AS avg_temp FROM (
   SELECT device_id, {_EVENT_TIME} AS event_time,
@@ -321,4 +325,8 @@ def oracle_statements() -> dict[str, str]:
         "export_partitioned_write": EXPORT_PARTITIONED_SQL,
         "export_hourly_counts": EXPORT_HOURLY_SQL,
         "export_device_summary": EXPORT_DEVICE_SUMMARY_SQL,
+        "web_edges_stream": f"SELECT src, dst, min(line_id) AS first_line_id FROM ({WEB_EDGES_SQL}) GROUP BY src, dst",
+        "wiki_pagerank_stream_refresh": WIKI_RANKS_SQL,
+        "export_stream_hourly_counts": EXPORT_STREAM_HOURLY_SQL,
+        "export_stream_dedup": EXPORT_DEDUP_SQL,
     }
