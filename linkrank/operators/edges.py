@@ -39,12 +39,16 @@ def _edges_from_parts(
     lines: DataFrame, parts, value: str, on_malformed: str, keep: Sequence[str]
 ) -> DataFrame:
     _check_choice(on_malformed)
+    # Split once: the parts column is referenced several times below, and
+    # Catalyst keeps a non-trivial expression in its own projection rather
+    # than evaluating it once per reference.
+    split = lines.select(*keep, F.col(value).alias("_line"), parts.alias("_parts"))
     if on_malformed == "drop":
-        lines = lines.where(has_edge_fields(parts))
-    return lines.select(
+        split = split.where(has_edge_fields(F.col("_parts")))
+    return split.select(
         *keep,
-        field_or_fail(parts, 0, value).alias("src"),
-        field_or_fail(parts, 1, value).alias("dst"),
+        field_or_fail(F.col("_parts"), 0, "_line").alias("src"),
+        field_or_fail(F.col("_parts"), 1, "_line").alias("dst"),
     )
 
 

@@ -23,7 +23,7 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_edges
@@ -42,23 +42,26 @@ RESET = 0.15
 class LinkTable:
     """Distinct edges with their source's out-degree, laid out for the loop.
 
-    ``light`` holds the edges of ordinary sources (keyed by ``src`` in keyed
-    layouts); ``heavy`` holds the edges of the few very large sources,
-    spread over all partitions, and ``heavy_sources`` lists those sources.
+    In keyed layouts the links are hash-partitioned by ``src`` (plus a
+    ``salt`` column when some sources are very large: such a source's edges
+    are split over several salt values, and ``hot_sources`` lists those
+    sources with their salt count).
     """
 
-    light: DataFrame
+    links: DataFrame
     sources: DataFrame
     partitions: int
     keyed: bool
-    heavy: DataFrame | None = None
-    heavy_sources: DataFrame | None = None
+    hot_sources: DataFrame | None = None
     kept: list[DataFrame] = field(default_factory=list)
 
+    @property
+    def salted(self) -> bool:
+        return self.hot_sources is not None
+
     def all_links(self) -> DataFrame:
-        if self.heavy is None:
-            return self.light
-        return self.light.unionByName(self.heavy)
+        """``src, dst, out_degree`` whatever the layout."""
+        return self.links.select("src", "dst", "out_degree")
 
     def release(self) -> None:
         for df in self.kept:
@@ -70,69 +73,85 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
 
 
+def _hot_sources(degrees: DataFrame, partitions: int, layout: Layout) -> DataFrame | None:
+    """Sources too large for one partition, with the number of salt values for each.
+
+    A source is hot when it has more edges than both ``min_heavy_degree`` and
+    an average partition (total / partitions).  Fewer than ``partitions``
+    sources can pass that bar and their salt counts add up to less than
+    2 * ``partitions``, so the table is small enough to broadcast whatever
+    the size of the graph.
+    """
+    stats = degrees.agg(
+        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
+        F.coalesce(F.max("out_degree"), F.lit(0)).alias("largest"),
+    ).first()
+    threshold = max(layout.min_heavy_degree, stats["edges"] // partitions)
+    if stats["largest"] <= threshold:
+        return None
+    hot = degrees.where(F.col("out_degree") > threshold).select(
+        F.col("src").alias("hot_src"),
+        F.ceil(F.col("out_degree") / F.lit(threshold)).cast("int").alias("salts"),
+    )
+    return hot
+
+
 def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
     """Deduplicate ``edges`` (``src, dst``) and lay them out per ``layout``."""
     spark = edges.sparkSession
     unique = distinct_edges(edges)
     if layout.cache_links:
         # Parsing and deduplicating the raw lines is the most expensive step;
-        # keep the result while the laid-out link tables are built from it.
+        # keep the result while the laid-out link table is built from it.
         unique = unique.persist(KEEP)
     degrees = _degrees(unique)
     if layout.cache_links:
         degrees = degrees.persist(KEEP)
     n = layout.key_partitions or shuffle_partitions(spark)
 
+    hot = None
     if not layout.keyed:
         # Keyless spread: the join with degrees shuffles by source (adaptive
         # execution splits skewed partitions), then rows go round robin.
-        light = unique.join(degrees, "src").repartition(layout.spread_links)
-        table = LinkTable(light=light, sources=degrees, partitions=layout.spread_links, keyed=False)
+        links = unique.join(degrees, "src").repartition(layout.spread_links)
+        n = layout.spread_links
     else:
-        heavy_sources = None
         if layout.split_heavy_sources:
-            stats = degrees.agg(
-                F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
-                F.coalesce(F.max("out_degree"), F.lit(0)).alias("largest"),
-            ).first()
-            threshold = max(layout.min_heavy_degree, stats["edges"] // n)
-            if stats["largest"] > threshold:
-                # Fewer than n sources can each hold more than edges / n edges.
-                heavy_sources = degrees.where(F.col("out_degree") > threshold).select("src")
-        if heavy_sources is None:
-            light_edges, light_degrees = unique, degrees
-            heavy = None
+            hot = _hot_sources(degrees, n, layout)
+        if hot is None:
+            by_source = Window.partitionBy("src")
+            links = (
+                unique.repartition(n, "src")
+                .sortWithinPartitions("src")
+                .withColumn("out_degree", F.count(F.lit(1)).over(by_source))
+            )
         else:
-            hot = F.broadcast(heavy_sources)
-            light_edges = unique.join(hot, "src", "left_anti")
-            light_degrees = degrees.join(hot, "src", "left_anti")
-            heavy = unique.join(F.broadcast(degrees.join(hot, "src")), "src")
-        light = (
-            light_edges.repartition(n, "src")
-            .join(light_degrees.repartition(n, "src"), "src")
-            .sortWithinPartitions("src")
-        )
-        table = LinkTable(
-            light=light,
-            sources=degrees,
-            partitions=n,
-            keyed=True,
-            heavy=heavy,
-            heavy_sources=heavy_sources,
-        )
-
+            hot = hot.persist(KEEP)
+            salted = unique.join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left").select(
+                "src",
+                "dst",
+                F.when(F.col("salts").isNull(), F.lit(0))
+                .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
+                .alias("salt"),
+            )
+            by_source = Window.partitionBy("src", "salt")
+            links = (
+                salted.repartition(n, "src", "salt")
+                .sortWithinPartitions("src", "salt")
+                .withColumn("part_degree", F.count(F.lit(1)).over(by_source))
+                .join(F.broadcast(degrees.join(F.broadcast(hot), F.col("src") == F.col("hot_src"))
+                                  .select(F.col("src").alias("hot_node"), F.col("out_degree").alias("hot_degree"))),
+                      F.col("src") == F.col("hot_node"), "left")
+                .select("src", "salt", "dst", F.coalesce("hot_degree", "part_degree").alias("out_degree"))
+            )
+    table = LinkTable(links=links, sources=degrees, partitions=n, keyed=layout.keyed, hot_sources=hot)
+    if hot is not None:
+        table.kept.append(hot)
     if layout.cache_links:
-        table.light = table.light.persist(KEEP)
-        table.kept.append(table.light)
-        table.light.count()
-        if table.heavy is not None:
-            table.heavy = table.heavy.persist(KEEP)
-            table.heavy_sources = table.heavy_sources.persist(KEEP)
-            table.kept.extend([table.heavy, table.heavy_sources])
-            table.heavy.count()
-            table.heavy_sources.count()
+        table.links = table.links.persist(KEEP)
+        table.links.count()
         table.sources.count()
-        table.kept.append(table.sources)
+        table.kept.extend([table.links, table.sources])
         unique.unpersist()
     return table
 
@@ -171,14 +190,22 @@ def damp(totals: DataFrame) -> DataFrame:
 def _iteration_contributions(links: LinkTable, ranks: DataFrame, layout: Layout) -> DataFrame:
     if links.keyed and layout.partition_ranks:
         ranks = ranks.repartition(links.partitions, "node")
-    contribs = contributions(attach_ranks(links.light, ranks))
-    if links.heavy is not None:
-        hot = ranks.join(
-            F.broadcast(links.heavy_sources.withColumnRenamed("src", "node")), "node", "left_semi"
-        )
-        contribs = contribs.unionByName(
-            contributions(attach_ranks(links.heavy, F.broadcast(hot)))
+    if links.salted:
+        # Hot sources' ranks are repeated once per salt value; every other
+        # node keeps a single row with salt 0.  The rank vector is used once,
+        # so the plan grows linearly with the iterations.
+        hot = F.broadcast(links.hot_sources)
+        expanded = ranks.join(hot, F.col("node") == F.col("hot_src"), "left").select(
+            "node",
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
+            "rank",
         )
+        joined = links.links.join(
+            expanded, (links.links["src"] == expanded["node"]) & (links.links["salt"] == expanded["salt"])
+        ).select(links.links["dst"], links.links["out_degree"], expanded["rank"])
+    else:
+        joined = attach_ranks(links.links, ranks)
+    contribs = contributions(joined)
     if layout.contribution_partitions:
         contribs = contribs.repartition(layout.contribution_partitions)
     if layout.coalesce_contributions:
@@ -251,7 +278,7 @@ def iterate_ranks(
     The yielded frames are lazy unless a checkpoint or save has just cut
     their lineage; kept rank vectors are released when the generator ends.
     """
-    spark = links.light.sparkSession
+    spark = links.links.sparkSession
     start, ranks = 0, None
     if state_dir is not None:
         saved = _latest_saved(spark, state_dir, max(iterations, 0))
@@ -276,7 +303,7 @@ def iterate_ranks(
                 report(
                     IterationInfo(
                         iteration=k,
-                        links_partitions=planned_partitions(links.light),
+                        links_partitions=planned_partitions(links.links),
                         ranks_partitions=planned_partitions(ranks),
                         contributions_partitions=planned_partitions(contribs),
                     )
