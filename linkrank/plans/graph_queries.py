@@ -488,3 +488,10 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
         out = out.unionByName(df)
     return out
 
+
+
+def pagerank_monte_carlo(spark: SparkSession, sf_dir: str, walks_per_node: int = 16, seed: int = 7) -> DataFrame:
+    """Web rank estimates from random walks: ``node, rank, visits``."""
+    from linkrank.operators.random_walks import monte_carlo_ranks
+
+    return monte_carlo_ranks(web_edges(spark, sf_dir), walks_per_node=walks_per_node, seed=seed)

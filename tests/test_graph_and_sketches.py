@@ -115,3 +115,22 @@ def test_edge_sample_is_reproducible_and_sized(spark, web):
     total = distinct_edges(web).count()
     sd = (total * 0.01 * 0.99) ** 0.5
     assert abs(len(first) - 0.01 * total) <= 5 * sd
+
+
+def test_monte_carlo_ranks_track_settled_ranks(spark):
+    from linkrank.operators.random_walks import indexed_edges, monte_carlo_ranks
+
+    web = whitespace_edges(spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet"))
+    numbered = indexed_edges(web).collect()
+    by_source = {}
+    for r in numbered:
+        by_source.setdefault(r.src, []).append(r.idx)
+    assert all(sorted(v) == list(range(len(v))) for v in by_source.values())
+
+    exact = {r.node: r.rank for r in pagerank(web, 60).collect()}
+    first = {r.node: r.rank for r in monte_carlo_ranks(web, walks_per_node=32, seed=3).collect()}
+    again = {r.node: r.rank for r in monte_carlo_ranks(web.repartition(3), walks_per_node=32, seed=3).collect()}
+    assert first == again
+    top = sorted(exact, key=lambda n: -exact[n])[:10]
+    errors = sorted(abs(first.get(n, 0.0) - exact[n]) / exact[n] for n in top)
+    assert errors[len(errors) // 2] < 0.1
