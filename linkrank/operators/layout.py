@@ -41,6 +41,14 @@ class Layout:
         iterations (0: never).  Checkpoints go to the session's shared
         checkpoint folder, so a lost executor costs at most this many
         iterations of recomputation.
+    integer_ids, integer_ids_min_edges
+        With keyed links, replace node names by 64-bit ids from a node
+        dictionary for the whole loop, and restore names in the result.
+        Joins, sorts and shuffles then handle fixed-width keys, and the
+        cached links take far less memory than two strings per edge.
+        ``None`` decides by size: graphs with at least
+        ``integer_ids_min_edges`` distinct edges are encoded, smaller ones
+        skip the dictionary's extra joins.
     split_heavy_sources, min_heavy_degree
         With keyed links, a source whose out-degree exceeds both
         ``min_heavy_degree`` and the average number of edges per partition
@@ -58,6 +66,8 @@ class Layout:
     cache_ranks: bool = False
     cache_contributions: bool = False
     checkpoint_every: int = 5
+    integer_ids: bool | None = None
+    integer_ids_min_edges: int = 5_000_000
     split_heavy_sources: bool = True
     min_heavy_degree: int = 10_000
 

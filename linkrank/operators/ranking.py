@@ -53,12 +53,25 @@ class LinkTable:
     partitions: int
     keyed: bool
     hot_sources: DataFrame | None = None
+    dictionary: DataFrame | None = None
     kept: list[DataFrame] = field(default_factory=list)
 
     @property
     def salted(self) -> bool:
         return self.hot_sources is not None
 
+    def decode(self, ranks: DataFrame) -> DataFrame:
+        """Ranks keyed by node name (the loop may key them by node id)."""
+        if self.dictionary is None:
+            return ranks
+        return ranks.withColumnRenamed("node", "node_id").join(self.dictionary, "node_id").select("node", "rank")
+
+    def encode(self, ranks: DataFrame) -> DataFrame:
+        """Ranks keyed the way the loop keys them."""
+        if self.dictionary is None:
+            return ranks
+        return ranks.join(self.dictionary, "node").select(F.col("node_id").alias("node"), "rank")
+
     def all_links(self) -> DataFrame:
         """``src, dst, out_degree`` whatever the layout."""
         return self.links.select("src", "dst", "out_degree")
@@ -73,7 +86,16 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
 
 
-def _hot_sources(degrees: DataFrame, partitions: int, layout: Layout) -> DataFrame | None:
+def _edge_stats(degrees: DataFrame):
+    """(distinct edges, largest out-degree) in one small aggregation."""
+    row = degrees.agg(
+        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
+        F.coalesce(F.max("out_degree"), F.lit(0)).alias("largest"),
+    ).first()
+    return int(row["edges"]), int(row["largest"])
+
+
+def _hot_sources(degrees: DataFrame, stats, partitions: int, layout: Layout) -> DataFrame | None:
     """Sources too large for one partition, with the number of salt values for each.
 
     A source is hot when it has more edges than both ``min_heavy_degree`` and
@@ -82,32 +104,67 @@ def _hot_sources(degrees: DataFrame, partitions: int, layout: Layout) -> DataFra
     2 * ``partitions``, so the table is small enough to broadcast whatever
     the size of the graph.
     """
-    stats = degrees.agg(
-        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
-        F.coalesce(F.max("out_degree"), F.lit(0)).alias("largest"),
-    ).first()
-    threshold = max(layout.min_heavy_degree, stats["edges"] // partitions)
-    if stats["largest"] <= threshold:
+    edges, largest = stats
+    threshold = max(layout.min_heavy_degree, edges // partitions)
+    if largest <= threshold:
         return None
-    hot = degrees.where(F.col("out_degree") > threshold).select(
+    return degrees.where(F.col("out_degree") > threshold).select(
         F.col("src").alias("hot_src"),
         F.ceil(F.col("out_degree") / F.lit(threshold)).cast("int").alias("salts"),
     )
-    return hot
+
+
+def node_dictionary(unique: DataFrame) -> DataFrame:
+    """``node, node_id``: a 64-bit id for every name seen as src or dst.
+
+    Ids are unique but not dense; the table is checkpointed so every later
+    use sees the same ids.
+    """
+    nodes = (
+        unique.select(F.col("src").alias("node"))
+        .unionByName(unique.select(F.col("dst").alias("node")))
+        .distinct()
+    )
+    return nodes.select("node", F.monotonically_increasing_id().alias("node_id")).checkpoint(eager=True)
+
+
+def encode_edges(unique: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace both endpoint names by their ids (two shuffle joins; adaptive
+    execution splits a skewed endpoint's partition)."""
+    src_ids = dictionary.select(F.col("node").alias("src"), F.col("node_id").alias("src_id"))
+    dst_ids = dictionary.select(F.col("node").alias("dst"), F.col("node_id").alias("dst_id"))
+    return (
+        unique.join(src_ids, "src")
+        .join(dst_ids, "dst")
+        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    )
 
 
 def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
     """Deduplicate ``edges`` (``src, dst``) and lay them out per ``layout``."""
     spark = edges.sparkSession
+    n = layout.key_partitions or shuffle_partitions(spark)
     unique = distinct_edges(edges)
-    if layout.cache_links:
+    keep = layout.cache_links or layout.keyed
+    if keep:
         # Parsing and deduplicating the raw lines is the most expensive step;
         # keep the result while the laid-out link table is built from it.
         unique = unique.persist(KEEP)
     degrees = _degrees(unique)
-    if layout.cache_links:
+    if keep:
         degrees = degrees.persist(KEEP)
-    n = layout.key_partitions or shuffle_partitions(spark)
+    staged = [unique, degrees] if keep else []
+
+    stats = _edge_stats(degrees) if layout.keyed else None
+    dictionary = None
+    if layout.keyed and (
+        layout.integer_ids or (layout.integer_ids is None and stats[0] >= layout.integer_ids_min_edges)
+    ):
+        checkpoint_dir(spark)
+        dictionary = node_dictionary(unique)
+        unique = encode_edges(unique, dictionary).persist(KEEP)
+        degrees = _degrees(unique).persist(KEEP)
+        staged += [unique, degrees]
 
     hot = None
     if not layout.keyed:
@@ -117,7 +174,7 @@ def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
         n = layout.spread_links
     else:
         if layout.split_heavy_sources:
-            hot = _hot_sources(degrees, n, layout)
+            hot = _hot_sources(degrees, stats, n, layout)
         if hot is None:
             by_source = Window.partitionBy("src")
             links = (
@@ -144,15 +201,23 @@ def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
                       F.col("src") == F.col("hot_node"), "left")
                 .select("src", "salt", "dst", F.coalesce("hot_degree", "part_degree").alias("out_degree"))
             )
-    table = LinkTable(links=links, sources=degrees, partitions=n, keyed=layout.keyed, hot_sources=hot)
+    table = LinkTable(
+        links=links, sources=degrees, partitions=n, keyed=layout.keyed, hot_sources=hot, dictionary=dictionary
+    )
     if hot is not None:
         table.kept.append(hot)
     if layout.cache_links:
         table.links = table.links.persist(KEEP)
         table.links.count()
-        table.sources.count()
-        table.kept.extend([table.links, table.sources])
-        unique.unpersist()
+        table.kept.append(table.links)
+    # The rank vectors start from the (small) degree table, so it stays; the
+    # staged edge tables go.  Without cached links every iteration rebuilds
+    # them from lineage, which is what that layout asks for.
+    if degrees.is_cached:
+        table.kept.append(degrees)
+    for df in staged:
+        if df is not degrees:
+            df.unpersist()
     return table
 
 
@@ -283,16 +348,15 @@ def iterate_ranks(
     if state_dir is not None:
         saved = _latest_saved(spark, state_dir, max(iterations, 0))
         if saved is not None:
-            start, ranks = saved, spark.read.parquet(_saved_path(state_dir, saved))
+            start, ranks = saved, links.encode(spark.read.parquet(_saved_path(state_dir, saved)))
             log.info("resuming ranking after saved iteration %d", saved)
     if ranks is None:
         ranks = initial_ranks(links)
-    if layout.checkpoint_every:
-        checkpoint_dir(spark)
+    checkpoint_dir(spark)
 
     kept: list[DataFrame] = []
     try:
-        yield start, ranks
+        yield start, links.decode(ranks)
         for k in range(start + 1, iterations + 1):
             contribs = _iteration_contributions(links, ranks, layout)
             if layout.cache_contributions:
@@ -309,15 +373,15 @@ def iterate_ranks(
                     )
                 )
             if state_dir is not None and (k % save_every == 0 or k == iterations):
-                path = _saved_path(state_dir, k)
-                ranks.write.mode("overwrite").parquet(path)
-                ranks = spark.read.parquet(path)
+                # Saved by node name, so a rerun can resume with a new dictionary.
+                ranks = ranks.checkpoint(eager=True)
+                links.decode(ranks).write.mode("overwrite").parquet(_saved_path(state_dir, k))
             elif layout.checkpoint_every and k % layout.checkpoint_every == 0:
                 ranks = ranks.checkpoint(eager=True)
             elif layout.cache_ranks:
                 ranks = ranks.persist(KEEP)
                 kept.append(ranks)
-            yield k, ranks
+            yield k, links.decode(ranks)
     finally:
         for df in kept:
             df.unpersist()
@@ -345,12 +409,9 @@ def pagerank(
     links = build_links(edges, layout)
     try:
         final = None
-        last = -1
-        for k, ranks in iterate_ranks(links, iterations, layout, state_dir, save_every, report):
-            final, last = ranks, k
-        if state_dir is None or last <= 0:
-            final = settle(final)
-        return final
+        for _, ranks in iterate_ranks(links, iterations, layout, state_dir, save_every, report):
+            final = ranks
+        return settle(final)
     finally:
         links.release()
 

@@ -303,7 +303,7 @@ def rank_init(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _first_iteration(spark: SparkSession, sf_dir: str):
-    links = build_links(web_edges(spark, sf_dir), Layout(cache_links=False))
+    links = build_links(web_edges(spark, sf_dir), Layout(cache_links=False, integer_ids=False))
     ranks1 = damp(sum_contributions(contributions(attach_ranks(links.all_links(), initial_ranks(links)))))
     return links, ranks1
 

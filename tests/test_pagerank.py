@@ -6,6 +6,7 @@ from linkrank.operators.layout import Layout
 from linkrank.operators.ranking import build_links, iterate_ranks, mean_rank, pagerank
 from linkrank.plans.jobs import LAYOUTS
 from tests.conftest import data_root
+from tests.faults import drop_cached_blocks
 
 # Graph with a duplicate edge, a self-loop, a source without in-links (s), a
 # node fed only by it (t) and a dangling node (d).
@@ -57,6 +58,32 @@ def test_layouts_do_not_change_ranks(spark, name):
     assert_ranks(as_dict(pagerank(whitespace_edges(lines), 15, LAYOUTS[name])), base)
 
 
+@pytest.mark.parametrize("layout", [
+    Layout(integer_ids=True),
+    Layout(integer_ids=True, key_partitions=40, partition_ranks=True, min_heavy_degree=5),
+    Layout(integer_ids=True, cache_links=False),
+    Layout(integer_ids=None, integer_ids_min_edges=1),
+])
+def test_integer_ids_do_not_change_ranks(spark, layout):
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
+    base = as_dict(pagerank(whitespace_edges(lines), 15, Layout(integer_ids=False)))
+    links = build_links(whitespace_edges(lines), layout)
+    try:
+        assert links.dictionary is not None
+        assert dict(links.links.dtypes)["src"] == "bigint"
+    finally:
+        links.release()
+    assert_ranks(as_dict(pagerank(whitespace_edges(lines), 15, layout)), base)
+
+
+def test_small_graphs_keep_names(spark):
+    links = build_links(edges(spark, SPECIAL))
+    try:
+        assert links.dictionary is None
+    finally:
+        links.release()
+
+
 @pytest.mark.parametrize("partitions", [16, 40])
 def test_salting_hot_sources_does_not_change_ranks(spark, partitions):
     lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
@@ -104,8 +131,10 @@ class Stop(Exception):
     pass
 
 
-def test_restart_resumes_after_last_saved_iteration(spark, tmp_path):
+@pytest.mark.parametrize("ids", [False, True])
+def test_restart_resumes_after_last_saved_iteration(spark, tmp_path, ids):
     lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
+    layout = Layout(integer_ids=ids)
     state = str(tmp_path / "state")
     seen = []
 
@@ -115,10 +144,10 @@ def test_restart_resumes_after_last_saved_iteration(spark, tmp_path):
             raise Stop()
 
     with pytest.raises(Stop):
-        pagerank(whitespace_edges(lines), 15, state_dir=state, report=stop_at_seven)
+        pagerank(whitespace_edges(lines), 15, layout, state_dir=state, report=stop_at_seven)
     assert seen == list(range(1, 8))
     seen.clear()
-    resumed = as_dict(pagerank(whitespace_edges(lines), 15, state_dir=state, report=lambda i: seen.append(i.iteration)))
+    resumed = as_dict(pagerank(whitespace_edges(lines), 15, layout, state_dir=state, report=lambda i: seen.append(i.iteration)))
     assert seen == list(range(6, 16))
     assert_ranks(resumed, as_dict(pagerank(whitespace_edges(lines), 15)))
 
@@ -128,8 +157,9 @@ def test_losing_cached_blocks_mid_run_changes_nothing(spark):
 
     def lose_everything(info):
         if info.iteration in (3, 7):
-            spark.catalog.clearCache()
+            assert drop_cached_blocks(spark)
 
-    for name in ("default", "rebalanced_cached", "keyed_cached"):
-        got = as_dict(pagerank(whitespace_edges(lines), 10, LAYOUTS[name], report=lose_everything))
+    layouts = [LAYOUTS["default"], LAYOUTS["rebalanced_cached"], LAYOUTS["keyed_cached"], Layout(integer_ids=True)]
+    for layout in layouts:
+        got = as_dict(pagerank(whitespace_edges(lines), 10, layout, report=lose_everything))
         assert_ranks(got, as_dict(pagerank(whitespace_edges(lines), 10)))
