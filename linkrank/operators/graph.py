@@ -6,26 +6,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.edges import distinct_edges, in_degree, out_degree
+from linkrank.operators.edges import distinct_edges, out_degree
 from linkrank.operators.layout import KEEP
 from linkrank.session import checkpoint_dir
 
 
-def node_roles(edges: DataFrame) -> DataFrame:
-    """``node, is_source, is_target`` for every id seen as src or dst."""
+def node_degrees(edges: DataFrame) -> DataFrame:
+    """``node, out_degree, in_degree`` for every id seen as src or dst.
+
+    One pass over the distinct edges: each edge counts once for its source
+    and once for its target, summed with partial aggregation, so hubs and
+    popular targets never meet in one task and no table is joined.
+    """
     unique = distinct_edges(edges)
-    return (
-        unique.select(F.col("src").alias("node"), F.lit(1).alias("s"), F.lit(0).alias("t"))
-        .unionByName(unique.select(F.col("dst").alias("node"), F.lit(0).alias("s"), F.lit(1).alias("t")))
-        .groupBy("node")
-        .agg(F.max("s").cast("boolean").alias("is_source"), F.max("t").cast("boolean").alias("is_target"))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    ends = unique.select(F.col("src").alias("node"), one.alias("o"), zero.alias("i")).unionByName(
+        unique.select(F.col("dst").alias("node"), zero.alias("o"), one.alias("i"))
     )
+    return ends.groupBy("node").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
 
 
 def graph_profile(edges: DataFrame) -> DataFrame:
     """One row: lines, distinct_edges, nodes, sources, self_loops, no_in_links, dangling.
 
-    Three aggregations (lines, distinct edges, node roles) are stacked and
+    Three aggregations (lines, distinct edges, node degrees) are stacked and
     summed, each with partial aggregation, so no table is joined to another.
     """
     zero = F.lit(0).cast("long")
@@ -38,12 +42,13 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     unique = distinct_edges(edges).select(
         *row(distinct_edges=F.lit(1).cast("long"), self_loops=(F.col("src") == F.col("dst")).cast("long"))
     )
-    roles = node_roles(edges).select(
+    is_source, is_target = F.col("out_degree") > 0, F.col("in_degree") > 0
+    roles = node_degrees(edges).select(
         *row(
             nodes=F.lit(1).cast("long"),
-            sources=F.col("is_source").cast("long"),
-            no_in_links=(F.col("is_source") & ~F.col("is_target")).cast("long"),
-            dangling=(F.col("is_target") & ~F.col("is_source")).cast("long"),
+            sources=is_source.cast("long"),
+            no_in_links=(is_source & ~is_target).cast("long"),
+            dangling=(is_target & ~is_source).cast("long"),
         )
     )
     stacked = lines.unionByName(unique).unionByName(roles)
@@ -52,22 +57,27 @@ def graph_profile(edges: DataFrame) -> DataFrame:
 
 
 def degree_distribution(edges: DataFrame) -> DataFrame:
-    """``kind ('out'|'in'), degree, nodes``: how many nodes have each degree."""
-    outs = out_degree(edges).select(F.lit("out").alias("kind"), F.col("out_degree").alias("degree"))
-    ins = in_degree(edges).select(F.lit("in").alias("kind"), F.col("in_degree").alias("degree"))
-    return outs.unionByName(ins).groupBy("kind", "degree").agg(F.count(F.lit(1)).alias("nodes"))
+    """``kind ('out'|'in'), degree, nodes``: how many nodes have each degree (0 omitted)."""
+    degrees = node_degrees(edges)
+    kinds = degrees.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("out").alias("kind"), F.col("out_degree").alias("degree")),
+                F.struct(F.lit("in").alias("kind"), F.col("in_degree").alias("degree")),
+            )
+        ).alias("d")
+    ).select("d.kind", "d.degree")
+    return kinds.where(F.col("degree") > 0).groupBy("kind", "degree").agg(F.count(F.lit(1)).alias("nodes"))
 
 
 def dangling_nodes(edges: DataFrame) -> DataFrame:
     """``node, in_degree`` for targets that never occur as a source."""
-    sources = distinct_edges(edges).select(F.col("src").alias("node")).distinct()
-    return in_degree(edges).join(sources, "node", "left_anti")
+    return node_degrees(edges).where(F.col("out_degree") == 0).select("node", "in_degree")
 
 
 def source_only_nodes(edges: DataFrame) -> DataFrame:
     """``node, out_degree`` for sources that never occur as a target."""
-    targets = distinct_edges(edges).select(F.col("dst").alias("node")).distinct()
-    return out_degree(edges).withColumnRenamed("src", "node").join(targets, "node", "left_anti")
+    return node_degrees(edges).where(F.col("in_degree") == 0).select("node", "out_degree")
 
 
 def reciprocal_links(edges: DataFrame) -> DataFrame:
@@ -147,7 +157,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 100) -> Data
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    nodes = node_roles(edges).select("node")
+    nodes = node_degrees(edges).select("node")
     pairs = _undirected(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         directed = _small_star(_both_ways(_large_star(pairs)))
