@@ -159,6 +159,20 @@ RANK_CHANGE_SQL = f"""{_rank_iterations(WEB_EDGES_SQL, 15)},
 SELECT coalesce(a.node, b.node) AS node, a.rank AS rank_14, b.rank AS rank_15, b.rank - a.rank AS delta
 FROM a FULL OUTER JOIN b ON a.node = b.node"""
 
+# Minimum-label propagation over undirected distinct edges; USING KEY keeps one
+# label per node and the recursion ends when no label shrinks.
+COMPONENTS_SQL = f"""WITH RECURSIVE
+ e AS (SELECT DISTINCT src, dst FROM ({WEB_EDGES_SQL}) WHERE src <> dst),
+ u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+ nodes AS (SELECT src AS node FROM ({WEB_EDGES_SQL}) UNION SELECT dst FROM ({WEB_EDGES_SQL})),
+ lab(node, comp) USING KEY (node) AS (
+   SELECT node, node FROM nodes
+   UNION
+   SELECT u.b, min(lab.comp) FROM lab JOIN u ON u.a = lab.node
+   LEFT JOIN recurring.lab AS cur ON cur.node = u.b
+   GROUP BY u.b, cur.comp HAVING min(lab.comp) < cur.comp)
+SELECT node, comp AS component FROM lab"""
+
 WEB_LINE_TRIAGE_SQL = f"""SELECT line_id, file_name,
   CASE WHEN len(f) < 2 THEN 'no_separator'
        WHEN starts_with(f[1], '#') THEN 'comment'
@@ -271,6 +285,8 @@ def oracle_statements() -> dict[str, str]:
         "web_pagerank_restart": web_text_ranks,
         "sink_overwrite": web_text_ranks,
         "rank_text_scan": web_text_ranks,
+        "rank_text_sink_single": f"SELECT node, rank, CAST(1 AS BIGINT) AS data_files FROM ({web_text_ranks})",
+        "weakly_connected_components": COMPONENTS_SQL,
         "wiki_pagerank": wiki_text_ranks,
         "wiki_pagerank_keyed": wiki_text_ranks,
         "wiki_pagerank_keyed_cached": wiki_text_ranks,
