@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import export as X
-from linkrank.operators.tables import sort_keys, top_n, with_position
+from linkrank.operators.tables import top_n, total_order, with_position
 from linkrank.session import scratch_path
 from linkrank.sources.csv import read_csv, write_csv, write_csv_partitioned
 from linkrank.sources.tables import read_table
@@ -27,7 +27,7 @@ def device_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sort_multi_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row with its position when sorted by cca2 ascending, then timestamp descending."""
     table = device_export(spark, sf_dir)
-    return with_position(table, sort_keys(["cca2", "timestamp"], [True, False]))
+    return with_position(table, total_order(table, ["cca2", "timestamp"], [True, False]))
 
 
 def table_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def table_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sorted_top_n(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first ten rows in cca2 then timestamp order, with their position."""
-    return top_n(device_export(spark, sf_dir), sort_keys(["cca2", "timestamp"]), 10)
+    table = device_export(spark, sf_dir)
+    return top_n(table, total_order(table, ["cca2", "timestamp"]), 10)
 
 
 def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def export_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_sort_numeric_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row positioned by normalised country code, then true event time."""
     rows, order = X.numeric_time_order(device_export(spark, sf_dir))
-    return with_position(rows, order)
+    ties = [F.col("reading_id").asc_nulls_first(), F.col("timestamp").asc_nulls_first()]
+    return with_position(rows, order + ties)
 
 
 def export_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

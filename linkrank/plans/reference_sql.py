@@ -218,6 +218,26 @@ _EXPORT_COLUMNS = (
 )
 _DISTINCT_EXPORT = f"SELECT DISTINCT {_EXPORT_COLUMNS} FROM device_export"
 
+_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in _EXPORT_COLUMNS.split(", ") if c not in ("cca2", "timestamp"))
+
+SORT_MULTI_KEY_SQL = (
+    f"SELECT row_number() OVER (ORDER BY cca2 ASC NULLS FIRST, timestamp DESC NULLS LAST, {_TIES}) AS pos, "
+    f"{_EXPORT_COLUMNS} FROM device_export"
+)
+SORTED_TOP_N_SQL = (
+    f"SELECT * FROM (SELECT row_number() OVER (ORDER BY cca2 ASC NULLS FIRST, timestamp ASC NULLS FIRST, {_TIES}) "
+    f"AS pos, {_EXPORT_COLUMNS} FROM device_export) WHERE pos <= 10"
+)
+_CSV_COLUMNS = [c for c in _EXPORT_COLUMNS.split(", ")]
+# The sort job reads empty fields as null, sorts, and writes trimmed values.
+CSV_SORT_JOB_SQL = (
+    "SELECT row_number() OVER (ORDER BY "
+    + ", ".join(f"nullif({c}, '') ASC NULLS FIRST" for c in ["cca2", "timestamp"] + [c for c in _CSV_COLUMNS if c not in ("cca2", "timestamp")])
+    + ") AS pos, "
+    + ", ".join(f"nullif(trim({c}), '') AS {c}" for c in _CSV_COLUMNS)
+    + " FROM device_export"
+)
+
 EXPORT_COUNTRY_COUNTS_SQL = (
     "SELECT cca2, count(*) AS rows, count(DISTINCT device_id) AS devices FROM device_export GROUP BY cca2"
 )
@@ -247,6 +267,10 @@ FROM (SELECT reading_id, {_EVENT_TIME} AS event_time,
       FROM ({_DISTINCT_EXPORT}))
 WHERE event_time IS NOT NULL AND epoch_us(seen_before) - epoch_us(event_time) > 3600000000"""
 
+EXPORT_SORT_NUMERIC_TIME_SQL = f"""SELECT row_number() OVER (ORDER BY country_code ASC NULLS LAST, event_time ASC NULLS LAST,
+       reading_id ASC NULLS FIRST, timestamp ASC NULLS FIRST) AS pos, country_code, event_time, reading_id, timestamp
+FROM (SELECT {_COUNTRY} AS country_code, {_EVENT_TIME} AS event_time, reading_id, timestamp FROM device_export)"""
+
 EXPORT_HOURLY_SQL = f"""SELECT date_trunc('hour', event_time) AS hour, country_code, count(*) AS readings FROM (
   SELECT {_EVENT_TIME} AS event_time, {_COUNTRY} AS country_code FROM ({_DISTINCT_EXPORT}))
 WHERE event_time IS NOT NULL GROUP BY ALL"""
@@ -332,6 +356,10 @@ def oracle_statements() -> dict[str, str]:
         "rank_change_last_iteration": RANK_CHANGE_SQL,
         "wiki_namespace_counts": WIKI_NAMESPACE_COUNTS_SQL,
         "wiki_case_collisions": WIKI_CASE_COLLISIONS_SQL,
+        "csv_sort_job": CSV_SORT_JOB_SQL,
+        "sort_multi_key": SORT_MULTI_KEY_SQL,
+        "sorted_top_n": SORTED_TOP_N_SQL,
+        "export_sort_numeric_time": EXPORT_SORT_NUMERIC_TIME_SQL,
         "export_country_counts": EXPORT_COUNTRY_COUNTS_SQL,
         "export_dedup": EXPORT_DEDUP_SQL,
         "export_latest_per_device": EXPORT_LATEST_SQL,
