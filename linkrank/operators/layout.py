@@ -107,7 +107,3 @@ def partition_profile(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
-
-def partition_count(df: DataFrame) -> int:
-    """Number of partitions ``df`` will be computed in (planning only, no job)."""
-    return df.rdd.getNumPartitions()

@@ -13,8 +13,8 @@ def data_root() -> str:
     return root
 
 
-@pytest.fixture(scope="session")
-def spark():
+def build_session() -> SparkSession:
+    """The local test session, with a checkpoint folder when none is configured."""
     session = (
         SparkSession.builder.master("local[*]")
         .appName("linkrank-tests")
@@ -27,7 +27,12 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         configured = session.conf.get("spark.checkpoint.dir", None)
         session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="linkrank-test-ck-"))
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield build_session()
 
 
 @pytest.fixture()
