@@ -452,6 +452,7 @@ def ranks_until_converged(
 
 
 def web_pagerank_until_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Web ranks iterated until they settle (set unchanged, no change above 1e-6)."""
     return ranks_until_converged(web_edges(spark, sf_dir))
 
 

@@ -163,3 +163,26 @@ def test_losing_cached_blocks_mid_run_changes_nothing(spark):
     for layout in layouts:
         got = as_dict(pagerank(whitespace_edges(lines), 10, layout, report=lose_everything))
         assert_ranks(got, as_dict(pagerank(whitespace_edges(lines), 10)))
+
+
+def _change(a, b):
+    same_nodes = set(a) == set(b)
+    largest = max((abs(a[n] - b[n]) for n in set(a) & set(b)), default=0.0)
+    return same_nodes, largest
+
+
+def test_until_converged_stops_at_first_settled_iteration(spark):
+    from linkrank.plans.graph_queries import ranks_until_converged
+
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
+    got = ranks_until_converged(whitespace_edges(lines), tolerance=1e-4).collect()
+    k = got[0].iterations
+    assert {r.iterations for r in got} == {k} and 1 < k < 100
+    at_k = as_dict(pagerank(whitespace_edges(lines), k))
+    assert_ranks({r.node: r.rank for r in got}, at_k)
+    same, largest = _change(as_dict(pagerank(whitespace_edges(lines), k - 1)), at_k)
+    assert same and largest <= 1e-4 * (1 + 1e-9)
+    same, largest = _change(
+        as_dict(pagerank(whitespace_edges(lines), k - 2)), as_dict(pagerank(whitespace_edges(lines), k - 1))
+    )
+    assert not same or largest > 1e-4 * (1 - 1e-9)
