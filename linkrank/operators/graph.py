@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_edges, out_degree
-from linkrank.operators.layout import KEEP
 from linkrank.session import checkpoint_dir
 
 
@@ -160,17 +159,17 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 100) -> Data
     nodes = node_degrees(edges).select("node")
     pairs = _undirected(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
-        directed = _small_star(_both_ways(_large_star(pairs)))
-        nxt = _both_ways(directed).persist(KEEP)
-        # Both are sets, so equal sizes plus inclusion means no change.
-        same = (
-            nxt.count() == pairs.count()
-            and nxt.join(pairs, ["u", "v"], "left_anti").limit(1).count() == 0
+        nxt = _both_ways(_small_star(_both_ways(_large_star(pairs)))).checkpoint(eager=True)
+        # Both are sets; one full outer join finds any pair present on one side only.
+        changed = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(pairs.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
         )
-        nxt_cut = nxt.checkpoint(eager=True)
-        nxt.unpersist()
-        pairs = nxt_cut
-        if same:
+        pairs = nxt
+        if changed == 0:
             break
     labels = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (
