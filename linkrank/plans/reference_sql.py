@@ -341,6 +341,11 @@ def oracle_statements() -> dict[str, str]:
         "contribution_sum": CONTRIBUTION_SUM_SQL,
         "rank_damping": RANK_DAMPING_SQL,
         "partition_by_key": f"SELECT src, count(DISTINCT dst) AS edges, CAST(1 AS BIGINT) AS partitions FROM ({WEB_EDGES_SQL}) GROUP BY src",
+        "approx_top_targets": (
+            f"SELECT dst AS node, count(*) AS lines_estimate FROM ({WEB_EDGES_SQL}) GROUP BY dst "
+            "HAVING count(*) >= CAST(0.005 AS DOUBLE) * (SELECT count(*) FROM web_lines)"
+        ),
+        "coalesce_partitions": "SELECT count(*) AS rows, CAST(30 AS BIGINT) AS partitions FROM web_lines",
         "rebalance": f"SELECT count(*) AS rows, CAST(200 AS BIGINT) AS partitions FROM (SELECT DISTINCT src, dst FROM ({WIKI_EDGES_SQL}))",
         "cache_reuse": f"SELECT DISTINCT src, dst FROM ({WEB_EDGES_SQL})",
         "graph_profile": GRAPH_PROFILE_SQL,
