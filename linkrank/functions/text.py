@@ -100,5 +100,6 @@ def parse_rank_line(line: Column | str) -> tuple[Column, Column]:
     message = F.concat(F.lit("not a rank line: "), v)
     checked = F.when(v.rlike(RANK_LINE), v).otherwise(F.raise_error(message))
     node = _unescape(F.regexp_extract(checked, RANK_LINE, 1))
-    rank = F.regexp_extract(checked, RANK_LINE, 2).cast("double")
+    number = F.regexp_extract(checked, RANK_LINE, 2).try_cast("double")
+    rank = F.when(number.isNotNull(), number).otherwise(F.raise_error(F.concat(F.lit("not a rank number: "), v)))
     return node, rank

@@ -134,3 +134,12 @@ def test_monte_carlo_ranks_track_settled_ranks(spark):
     top = sorted(exact, key=lambda n: -exact[n])[:10]
     errors = sorted(abs(first.get(n, 0.0) - exact[n]) / exact[n] for n in top)
     assert errors[len(errors) // 2] < 0.1
+
+
+def test_profiles_of_an_empty_graph(spark):
+    empty = edges(spark, [])
+    assert G.graph_profile(empty).first().asDict() == {
+        "lines": 0, "distinct_edges": 0, "nodes": 0, "sources": 0, "self_loops": 0, "no_in_links": 0, "dangling": 0
+    }
+    assert G.weakly_connected_components(empty).count() == 0
+    assert G.hub_sources(empty).count() == 0

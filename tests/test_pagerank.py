@@ -186,3 +186,9 @@ def test_until_converged_stops_at_first_settled_iteration(spark):
         as_dict(pagerank(whitespace_edges(lines), k - 2)), as_dict(pagerank(whitespace_edges(lines), k - 1))
     )
     assert not same or largest > 1e-4 * (1 - 1e-9)
+
+
+def test_empty_graph_gives_no_ranks(spark):
+    empty = spark.createDataFrame([], "src string, dst string")
+    assert pagerank(empty, 3).count() == 0
+    assert mean_rank(pagerank(empty, 0)).first()["avg_rank"] == 0.0

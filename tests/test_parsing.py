@@ -118,3 +118,15 @@ def test_no_python_udf_in_parsing_plans(spark):
     plan = wiki_edges(lines(spark, ["a\tb"]))._jdf.queryExecution().executedPlan().toString()
     plan += whitespace_edges(lines(spark, ["a b"])).select(rank_line(F.col("src"), F.lit(1.0)))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_bad_rank_number_fails_without_ansi(spark, tmp_path):
+    path = tmp_path / "ranks"
+    path.mkdir()
+    (path / "part-0.txt").write_text("('a', 1.0)\n('b', 1.2.3)\n")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException, match="not a rank number"):
+            read_ranks(spark, str(path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
