@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_edges
 from linkrank.operators.layout import KEEP, Layout
-from linkrank.session import checkpoint_dir, hadoop_fs, shuffle_partitions
+from linkrank.session import checkpoint_dir, complete_folders, new_folder, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -305,24 +305,17 @@ def planned_partitions(df: DataFrame) -> int:
     return int(plan.outputPartitioning().numPartitions())
 
 
-def _latest_saved(spark: SparkSession, state_dir: str, limit: int) -> int | None:
-    fs, root = hadoop_fs(spark, state_dir)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("ranks-"):
-            continue
-        done = status.getPath().suffix("/_SUCCESS")
-        k = int(name.split("-", 1)[1])
-        if k <= limit and fs.exists(done) and (best is None or k > best):
-            best = k
-    return best
+# Prefix of the rank state folders written for restarts.
+_STATE_PREFIX = "ranks-"
 
 
-def _saved_path(state_dir: str, k: int) -> str:
-    return f"{state_dir.rstrip('/')}/ranks-{k:05d}"
+def _latest_saved(spark: SparkSession, state_dir: str, limit: int) -> tuple[int, str] | None:
+    """(iteration, path) of the latest complete saved state at or below ``limit``."""
+    saved = {k: p for k, p in complete_folders(spark, state_dir, _STATE_PREFIX).items() if k <= limit}
+    if not saved:
+        return None
+    best = max(saved)
+    return best, saved[best]
 
 
 def iterate_ranks(
@@ -348,8 +341,8 @@ def iterate_ranks(
     if state_dir is not None:
         saved = _latest_saved(spark, state_dir, max(iterations, 0))
         if saved is not None:
-            start, ranks = saved, links.encode(spark.read.parquet(_saved_path(state_dir, saved)))
-            log.info("resuming ranking after saved iteration %d", saved)
+            start, ranks = saved[0], links.encode(spark.read.parquet(saved[1]))
+            log.info("resuming ranking after saved iteration %d", start)
     if ranks is None:
         ranks = initial_ranks(links)
     checkpoint_dir(spark)
@@ -373,9 +366,10 @@ def iterate_ranks(
                     )
                 )
             if state_dir is not None and (k % save_every == 0 or k == iterations):
-                # Saved by node name, so a rerun can resume with a new dictionary.
+                # Saved by node name, so a rerun can resume with a new dictionary;
+                # each save goes to a fresh folder and counts once complete.
                 ranks = ranks.checkpoint(eager=True)
-                links.decode(ranks).write.mode("overwrite").parquet(_saved_path(state_dir, k))
+                links.decode(ranks).write.parquet(new_folder(state_dir, _STATE_PREFIX, k))
             elif layout.checkpoint_every and k % layout.checkpoint_every == 0:
                 ranks = ranks.checkpoint(eager=True)
             elif layout.cache_ranks:

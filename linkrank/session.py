@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Marker Spark's output committer writes once every file of a job is in place.
+DONE = "_SUCCESS"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder the session uses for checkpoints.
@@ -50,3 +53,23 @@ def hadoop_fs(spark: SparkSession, path: str):
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, jpath
+
+
+def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """``{number: path}`` of subfolders ``<prefix><number>-<token>`` holding ``_SUCCESS``."""
+    fs, root = hadoop_fs(spark, folder)
+    if not fs.exists(root):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(prefix):
+            continue
+        number = name[len(prefix):].split("-", 1)[0]
+        if number.isdigit() and fs.exists(status.getPath().suffix("/" + DONE)):
+            found.setdefault(int(number), status.getPath().toString())
+    return found
+
+
+def new_folder(folder: str, prefix: str, number: int) -> str:
+    return f"{folder.rstrip('/')}/{prefix}{number:09d}-{uuid.uuid4().hex[:12]}"

@@ -3,7 +3,8 @@ link files arrive, and the export's hourly counts and deduplication.
 
 Every job keeps its progress in a checkpoint location, so a stopped job
 restarts where it left off; sinks are either Spark's exactly-once file sink
-or batch-keyed folders that a replayed batch overwrites.
+or one fresh folder per micro-batch that counts once complete, so a
+replayed batch is skipped and nothing is deleted.
 """
 
 from linkrank.streaming.edges import ingest_edges, read_edge_store

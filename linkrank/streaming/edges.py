@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from linkrank.operators.edges import parse_edges
-from linkrank.streaming.common import batch_path, earlier_batches, line_files
+from linkrank.streaming.common import empty, line_files, once_per_batch, read_batches
 
 EDGE_SCHEMA = StructType(
     [
@@ -28,6 +28,11 @@ def new_edges(batch: DataFrame, known: DataFrame | None, dialect: str) -> DataFr
     return firsts.join(known.select("src", "dst"), ["src", "dst"], "left_anti")
 
 
+def append_new_edges(spark: SparkSession, table_dir: str, dialect: str, batch: DataFrame, batch_id: int, path: str) -> None:
+    known = read_batches(spark, table_dir, EDGE_SCHEMA, before=batch_id)
+    new_edges(batch, known, dialect).write.parquet(path)
+
+
 def ingest_edges(
     spark: SparkSession,
     source_dir: str,
@@ -39,19 +44,17 @@ def ingest_edges(
 ) -> StreamingQuery:
     """Start a stream that appends each arriving file's new edges to ``table_dir``.
 
-    Each micro-batch writes its new edges to ``table_dir/batch=<id>``,
-    replacing whatever a failed attempt of the same batch left there, and
-    compares only against earlier batches; with the stream's checkpoint this
-    makes the table exactly-once across restarts.
+    Each micro-batch compares its distinct edges with those of earlier
+    batches and writes the new ones to a fresh folder of ``table_dir``; with
+    the stream's checkpoint and the completion markers this makes the table
+    exactly-once across restarts.
     """
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        known = earlier_batches(spark, table_dir, batch_id, StructType(list(EDGE_SCHEMA.fields)))
-        new_edges(batch, known, dialect).write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
-
+    write = once_per_batch(
+        spark, table_dir, lambda batch, batch_id, path: append_new_edges(spark, table_dir, dialect, batch, batch_id, path)
+    )
     writer = (
         line_files(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(append_new)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -60,5 +63,5 @@ def ingest_edges(
 
 def read_edge_store(spark: SparkSession, table_dir: str) -> DataFrame:
     """The distinct edge table written by :func:`ingest_edges`."""
-    schema = StructType(list(EDGE_SCHEMA.fields) + [StructField("batch", LongType())])
-    return spark.read.schema(schema).parquet(table_dir).drop("batch")
+    stored = read_batches(spark, table_dir, EDGE_SCHEMA)
+    return stored if stored is not None else empty(spark, EDGE_SCHEMA)

@@ -6,31 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from linkrank.operators.layout import Layout
 from linkrank.operators.ranking import pagerank
-from linkrank.session import hadoop_fs
-from linkrank.streaming.common import batch_path, earlier_batches, line_files
-from linkrank.streaming.edges import EDGE_SCHEMA, new_edges, read_edge_store
+from linkrank.streaming.common import BATCH_PREFIX, complete_folders, line_files, new_folder
+from linkrank.streaming.edges import append_new_edges, read_edge_store
 
-# File naming the published rank version; replaced by an atomic rename.
-CURRENT = "_CURRENT"
+# Prefix of published rank versions inside the publish folder.
+VERSION_PREFIX = "ranks-"
 LINK_FILE_PREFIX = "link"
 
 
-def _publish(spark: SparkSession, publish_dir: str, version: str) -> None:
-    fs, root = hadoop_fs(spark, publish_dir)
-    jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(root, f"{CURRENT}.{version}.tmp")
-    out = fs.create(staged, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(root, CURRENT)
-    fs.delete(target, False)
-    fs.rename(staged, target)
-
-
 def refresh_ranks(
     spark: SparkSession,
     source_dir: str,
@@ -45,21 +31,22 @@ def refresh_ranks(
     """Start a stream that re-ranks all link files seen so far after each batch.
 
     New distinct edges go to an edge store under ``publish_dir/_edges``;
-    ranks over the whole store are written to ``publish_dir/v=<batch>`` and
-    then published by swapping the ``_CURRENT`` pointer, so readers see
-    either the previous or the new ranks, never a partial write.  Only
-    files named ``link*`` contribute.
+    ranks over the whole store are written to a new version folder
+    ``publish_dir/ranks-<batch>-<token>``.  A version becomes visible to
+    :func:`read_published_ranks` only when its completion marker exists, so
+    readers see either the previous or the new ranks, never a partial
+    write.  Only files named ``link*`` contribute.
     """
     edge_dir = f"{publish_dir.rstrip('/')}/_edges"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        links = batch.where(F.col("file_name").startswith(LINK_FILE_PREFIX))
-        known = earlier_batches(spark, edge_dir, batch_id, StructType(list(EDGE_SCHEMA.fields)))
-        new_edges(links, known, dialect).write.mode("overwrite").parquet(batch_path(edge_dir, batch_id))
-        ranks = pagerank(read_edge_store(spark, edge_dir).select("src", "dst"), iterations, layout)
-        version = f"v={batch_id:09d}"
-        ranks.write.mode("overwrite").parquet(f"{publish_dir.rstrip('/')}/{version}")
-        _publish(spark, publish_dir, version)
+        # Each part is skipped on replay once its own output is complete.
+        if batch_id not in complete_folders(spark, edge_dir, BATCH_PREFIX):
+            links = batch.where(F.col("file_name").startswith(LINK_FILE_PREFIX))
+            append_new_edges(spark, edge_dir, dialect, links, batch_id, new_folder(edge_dir, BATCH_PREFIX, batch_id))
+        if batch_id not in complete_folders(spark, publish_dir, VERSION_PREFIX):
+            ranks = pagerank(read_edge_store(spark, edge_dir).select("src", "dst"), iterations, layout)
+            ranks.write.parquet(new_folder(publish_dir, VERSION_PREFIX, batch_id))
 
     writer = (
         line_files(spark, source_dir, files_per_batch)
@@ -71,12 +58,8 @@ def refresh_ranks(
 
 
 def read_published_ranks(spark: SparkSession, publish_dir: str) -> DataFrame:
-    """The ranks currently published in ``publish_dir``."""
-    fs, root = hadoop_fs(spark, publish_dir)
-    pointer = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, CURRENT)
-    stream = fs.open(pointer)
-    try:
-        version = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return spark.read.parquet(f"{publish_dir.rstrip('/')}/{version.strip()}")
+    """The newest complete rank version in ``publish_dir``."""
+    versions = complete_folders(spark, publish_dir, VERSION_PREFIX)
+    if not versions:
+        raise FileNotFoundError(f"no published ranks in {publish_dir}")
+    return spark.read.parquet(versions[max(versions)])
