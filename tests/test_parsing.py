@@ -15,6 +15,7 @@ def lines(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id long, value string")
 
 
+# Edge-list lines made up for the test, including odd separators and comments.
 WHITESPACE_CASES = [
     ("1 2", ("1", "2")),
     ("1\t \t2 3", ("1", "2")),
@@ -46,6 +47,7 @@ def test_malformed_lines_can_be_dropped(spark):
     assert [(r.src, r.dst) for r in got] == [("1", "2")]
 
 
+# Wiki link lines made up for the test.
 WIKI_CASES = [
     ("New York\tParis", ("new york", "paris")),
     ("NEW YORK\t\tparis\tx", ("new york", "paris")),
@@ -100,6 +102,7 @@ def test_rank_folder_round_trip_with_blank_lines(spark, tmp_path):
     rows = [("it's", 1.5), ("back\\slash", 0.15), ("tab\there", 1.0e7), ("1", 2.960098)]
     path = str(tmp_path / "ranks")
     write_ranks(spark.createDataFrame(rows, "node string, rank double"), path)
+    # An extra part file with a trailing blank line, made up for the test.
     with open(tmp_path / "ranks" / "part-99999-extra.txt", "w") as extra:
         extra.write("('x', 0.25)\n\n")
     got = sorted((r.node, r.rank) for r in read_ranks(spark, path).collect())
@@ -109,6 +112,7 @@ def test_rank_folder_round_trip_with_blank_lines(spark, tmp_path):
 def test_non_rank_line_fails(spark, tmp_path):
     path = tmp_path / "ranks"
     path.mkdir()
+    # A deliberately corrupted rank folder, made up for the test.
     (path / "part-0.txt").write_text("('a', 1.0)\nnot a tuple\n")
     with pytest.raises(PySparkException, match="not a rank line"):
         read_ranks(spark, str(path)).collect()
@@ -123,6 +127,7 @@ def test_no_python_udf_in_parsing_plans(spark):
 def test_bad_rank_number_fails_without_ansi(spark, tmp_path):
     path = tmp_path / "ranks"
     path.mkdir()
+    # A deliberately corrupted rank number, made up for the test.
     (path / "part-0.txt").write_text("('a', 1.0)\n('b', 1.2.3)\n")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
