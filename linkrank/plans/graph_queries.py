@@ -304,7 +304,13 @@ def rank_init(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _first_iteration(spark: SparkSession, sf_dir: str):
+    """Links and first-iteration ranks as lazy frames.
+
+    The link table's build-time caches are released before returning, so
+    the frames recompute from lineage and leave nothing cached behind.
+    """
     links = build_links(web_edges(spark, sf_dir), Layout(cache_links=False, integer_ids=False))
+    links.release()
     ranks1 = damp(sum_contributions(contributions(attach_ranks(links.all_links(), initial_ranks(links)))))
     return links, ranks1
 
