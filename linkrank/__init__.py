@@ -19,5 +19,7 @@ Subpackages:
 """
 
 from linkrank.operators.layout import Layout
+from linkrank.operators.ranking import mean_rank, pagerank
+from linkrank.plans.jobs import edge_table_job, rank_job, sort_csv_job
 
-__all__ = ["Layout"]
+__all__ = ["Layout", "edge_table_job", "mean_rank", "pagerank", "rank_job", "sort_csv_job"]
