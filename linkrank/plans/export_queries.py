@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def device_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The export table as stored."""
     return read_table(spark, sf_dir, "device_export")
 
 
@@ -51,14 +52,17 @@ def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_country_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and distinct devices per cca2 value as written."""
     return X.country_counts(device_export(spark, sf_dir))
 
 
 def export_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The export without exact repeats."""
     return X.dedup_rows(device_export(spark, sf_dir))
 
 
 def export_latest_per_device(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each device's latest reading by event time."""
     return X.latest_per_device(device_export(spark, sf_dir))
 
 
@@ -72,10 +76,12 @@ def export_timestamp_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_top_n_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three latest distinct readings per normalised country code."""
     return X.top_per_country(device_export(spark, sf_dir), 3)
 
 
 def export_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readings more than an hour behind an earlier-arriving reading."""
     return X.late_rows(device_export(spark, sf_dir))
 
 
@@ -100,8 +106,10 @@ def export_sort_numeric_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct readings per UTC hour and country code."""
     return X.hourly_counts(device_export(spark, sf_dir))
 
 
 def export_device_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device: readings, first and last event time, mean temperature."""
     return X.device_summary(device_export(spark, sf_dir))

@@ -54,6 +54,7 @@ LINK_FILE_PREFIX = "link"
 # ---------------------------------------------------------------- inputs
 
 def web_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The web edge-list lines as stored."""
     return read_table(spark, sf_dir, "web_lines")
 
 
@@ -193,54 +194,67 @@ def wiki_case_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- edge tables and degrees
 
 def adjacency_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web source with its distinct targets as a sorted list."""
     return E.adjacency_lists(web_edges(spark, sf_dir))
 
 
 def out_degree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web source's number of distinct targets."""
     return E.out_degree(web_edges(spark, sf_dir))
 
 
 def in_degree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web target's number of distinct linking sources."""
     return E.in_degree(web_edges(spark, sf_dir))
 
 
 def graph_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row: lines, distinct edges, nodes, sources, self-loops, sources without in-links, dangling nodes."""
     return G.graph_profile(web_edges(spark, sf_dir))
 
 
 def degree_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many web nodes have each out-degree and each in-degree."""
     return G.degree_distribution(web_edges(spark, sf_dir))
 
 
 def dangling_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Web targets without out-links, with their in-degree."""
     return G.dangling_nodes(web_edges(spark, sf_dir))
 
 
 def source_only_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Web sources nobody links to, with their out-degree."""
     return G.source_only_nodes(web_edges(spark, sf_dir))
 
 
 def reciprocal_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of wiki pages that link to each other."""
     return G.reciprocal_links(wiki_edges(spark, sf_dir))
 
 
 def hub_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 web sources with the most distinct targets, with their share of all edges."""
     return G.hub_sources(web_edges(spark, sf_dir), 20)
 
 
 def weakly_connected_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web node with the least id of its weakly connected component."""
     return G.weakly_connected_components(web_edges(spark, sf_dir))
 
 
 def approx_distinct_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct web node ids."""
     return S.approx_distinct_nodes(web_edges(spark, sf_dir))
 
 
 def approx_top_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Web targets receiving at least 0.5% of all lines, with their line counts."""
     return S.top_targets(web_edges(spark, sf_dir))
 
 
 def edge_sample(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample of the distinct web edges (seeded hash per edge)."""
     return S.edge_sample(web_edges(spark, sf_dir), 0.01, seed)
 
 
@@ -292,6 +306,7 @@ def cache_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def partition_profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per partition of the distinct web edges keyed by source into 30 partitions."""
     keyed = partition_by_key(E.distinct_edges(web_edges(spark, sf_dir)), KEY_PARTITIONS, "src")
     return partition_profile(keyed)
 
@@ -340,10 +355,12 @@ def rank_damping(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def web_rank_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean web rank after 15 iterations over ranked nodes (0.0 if none)."""
     return mean_rank(web_ranks(spark, sf_dir, text_line_ends=True))
 
 
 def rank_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean wiki rank after 10 iterations over ranked nodes (0.0 if none)."""
     return mean_rank(wiki_ranks(spark, sf_dir))
 
 
@@ -369,6 +386,7 @@ def wiki_top_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_rank_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate quantiles of the web ranks after 15 iterations."""
     return S.rank_quantiles(web_ranks(spark, sf_dir))
 
 
