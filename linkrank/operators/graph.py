@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_edges, out_degree
-from linkrank.session import checkpoint_dir
+from linkrank.session import checkpoint_dir, shuffle_partitions
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -113,66 +113,71 @@ def hub_sources(edges: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    unique = distinct_edges(edges).where(F.col("src") != F.col("dst"))
-    both = unique.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        unique.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    )
-    return both.distinct()
+def _linked_to_least(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``m``, the least of ``u`` and its neighbours.
 
+    A node may have most pairs of the graph.  Its neighbours are therefore
+    dealt over as many parts as there are shuffle partitions; parts agree on
+    the least id among themselves, and only then meet the pairs again.
+    """
+    part = F.pmod(F.xxhash64("v"), F.lit(shuffle_partitions(pairs.sparkSession))).alias("part")
+    parted = pairs.select("u", "v", part)
+    parts = parted.groupBy("u", "part").agg(F.min("v").alias("m"))
+    least = parts.groupBy("u").agg(F.least(F.min("m"), F.col("u")).alias("m"))
+    return parted.join(parts.select("u", "part").join(least, "u"), ["u", "part"]).select("u", "v", "m")
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    # Every node links its larger neighbours to the least id in its closed neighbourhood.
-    mins = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        pairs.where(F.col("v") > F.col("u"))
-        .join(mins, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-    )
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    # Every node links itself and its smaller neighbours to the least of them.
-    down = pairs.where(F.col("v") < F.col("u"))
-    mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(mins, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), "m")
-    own = mins.select("u", "m")
-    return moved.unionByName(own).select("u", F.col("m").alias("v"))
 
+def _round(pairs: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over pairs with ``v < u``."""
+    large = _linked_to_least(_both_ways(pairs)).where(F.col("v") > F.col("u"))
+    down = large.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    small = _linked_to_least(down)
+    moved = small.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("p"))
+    return moved.select("p.*").where(F.col("u") != F.col("v")).distinct()
 
-def _both_ways(directed: DataFrame) -> DataFrame:
-    return directed.unionByName(directed.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (columns ``u, v``).
 
-def weakly_connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component``: each node with the least id (by code point) of its
-    weakly connected component.
+    ``component`` is the least id that links lead to.  Null ends and links
+    of a node to itself are left out, and so are nodes without other links.
 
     Alternates the large-star and small-star operations of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
-    edge set stops changing; that takes O(log^2 n) rounds rather than the
-    graph diameter.  Every round is a grouped minimum (partial aggregation)
-    and a join, and lineage is checkpointed each round.
+    pairs stay the same, which takes O(log^2 n) rounds.  Each round is
+    checkpointed; a count and a hash over the pairs tell whether it changed
+    anything.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    nodes = node_degrees(edges).select("node")
-    pairs = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _both_ways(_small_star(_both_ways(_large_star(pairs)))).checkpoint(eager=True)
-        # Both are sets; one full outer join finds any pair present on one side only.
-        changed = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(pairs.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .limit(1)
-            .count()
-        )
-        pairs = nxt
-        if changed == 0:
+    checkpoint_dir(links.sparkSession)
+    ends = links.where(F.col("u") != F.col("v"))
+    pairs = ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == state or not now[0]:
             break
-    labels = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    return (
-        nodes.join(labels.withColumnRenamed("u", "node"), "node", "left")
-        .select("node", F.coalesce("component", "node").alias("component"))
+        state, pairs = now, _round(pairs).checkpoint()
+    labels = pairs.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
+    roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return labels.unionByName(roots)
+
+
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component``: each node with the least id (by code point) of its
+    weakly connected component.
+
+    Components are found on 64-bit hashes of the ids; a component's least id
+    is looked up once at the end.
+    """
+    code = lambda name: F.xxhash64(name)
+    labels = component_labels(distinct_edges(edges).select(code("src").alias("u"), code("dst").alias("v")))
+    nodes = node_degrees(edges).select("node", code("node").alias("code"))
+    placed = nodes.join(labels.withColumnRenamed("node", "code"), "code", "left").select(
+        "node", F.coalesce("component", "code").alias("root")
     )
+    least = placed.groupBy("root").agg(F.min("node").alias("component"))
+    return placed.join(least, "root").select("node", "component")
