@@ -61,7 +61,7 @@ _NODE_ESCAPES = [("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\
 _NODE_UNESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 
 # A rank line: ('node', rank) with the node single-quoted and escaped.
-RANK_LINE = r"^\('((?:[^'\\]|\\.)*)', ([^()\s]+)\)$"
+RANK_LINE = r"^\('((?:[^'\\]++|\\.)*+)', ([^()\s]+)\)$"
 
 
 def rank_line(node: Column | str, rank: Column | str) -> Column:

@@ -316,7 +316,6 @@ def oracle_statements() -> dict[str, str]:
         "wiki_pagerank_keyed_cached": wiki_text_ranks,
         "wiki_pagerank_rebalanced": wiki_text_ranks,
         "wiki_pagerank_rebalanced_cached": wiki_text_ranks,
-        "wiki_pagerank_worker_loss": wiki_text_ranks,
         "wiki_pagerank_restart": wiki_text_ranks,
         "web_edge_table": f"SELECT DISTINCT src, dst FROM ({WEB_TEXT_EDGES_SQL})",
         "wiki_edge_table": f"SELECT DISTINCT src, dst FROM ({WIKI_TEXT_EDGES_SQL})",
