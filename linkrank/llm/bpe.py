@@ -26,8 +26,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|\n|[^\p{White_Spac
 SPACES = regex.compile(r"\p{White_Space}+")
 # str.split() takes these for white space; the vocabulary doesn't.
 ODD_SPACE = regex.compile("[\x1c-\x1f]")
-KNOWN_WORDS = 400_000
-BATCH_CHARS = 2_000_000
+KNOWN_WORDS = 200_000
+BATCH_CHARS = 1_000_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -68,11 +68,11 @@ class WordBpe:
 
     def forget(self) -> None:
         """Drop the words encoded so far."""
-        self.number, self.texts = {}, []
+        self.number = {}
         self.flat, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: Sequence[str]) -> None:
-        """Encode new words (runs without white space) and keep their ids and decoded texts."""
+        """Encode new words (runs without white space) and keep their ids."""
         plain = [w for w in words if self.at_special is None or not self.at_special.search(w)]
         marked = [w for w in words if self.at_special is not None and self.at_special.search(w)]
         parts = [self.at_special.split(w) for w in marked]
@@ -96,9 +96,7 @@ class WordBpe:
             new += own
             sizes.append([sum(map(len, own))])
         sizes, new = np.concatenate(sizes).astype(np.int64), np.concatenate(new).astype(np.int64)
-        tokens, ends = self.tokens[new].tolist(), np.cumsum(sizes).tolist()
-        self.number |= zip(plain + marked, range(len(self.texts), len(self.texts) + len(words)))
-        self.texts += [" ".join(tokens[i:j]) for i, j in zip([0, *ends], ends)]
+        self.number |= zip(plain + marked, range(len(self.number), len(self.number) + len(words)))
         self.flat, self.size = np.concatenate([self.flat, new]), np.concatenate([self.size, sizes])
 
     def merge(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +151,8 @@ class WordBpe:
             which = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
             n = self.size[which]
             begin = np.cumsum(n) - n
-            decoded = " ".join(filter(None, map(self.texts.__getitem__, which.tolist())))
-            yield self.flat[np.repeat(first[which] - begin, n) + np.arange(n.sum())], decoded
+            ids = self.flat[np.repeat(first[which] - begin, n) + np.arange(n.sum())]
+            yield ids, " ".join(self.tokens[ids].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -162,11 +160,11 @@ def load(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def _groups(texts: Sequence[str]) -> Iterator[list[str]]:
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
     group, size = [], 0
     for text in texts:
-        group.append(text)
-        size += len(text)
+        group.append(text.as_py() or "")
+        size += len(group[-1])
         if size >= BATCH_CHARS:
             yield group
             group, size = [], 0
@@ -187,7 +185,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         bpe = load(vocabulary)
         for batch in batches:
             at = 0
-            for group in _groups(batch.column(1).fill_null("").to_pylist()):
+            for group in _groups(batch.column(1)):
                 ids, decoded = zip(*bpe.encode(group))
                 yield pa.RecordBatch.from_arrays(
                     [

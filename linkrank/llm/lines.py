@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from linkrank.llm.linking import linked_groups
+from linkrank.llm.linking import linked_groups, small
 from linkrank.llm.words import Words, combine, mix, slices
 from linkrank.session import stored
 
@@ -171,12 +171,13 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
         wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct()
         places = classes.join(wanted, "code").select("code", "first.doc_id", "first.line")
-        bodies = places.join(docs.select("doc_id", "text"), "doc_id").select(
+        bodies = docs.select("doc_id", "text").join(small(stored(places, "line-places")), "doc_id").select(
             "code", F.get(F.split("text", "\n"), F.col("line").cast("int")).alias("body")
         )
         return _verified(pairs, bodies.dropDuplicates(["code"]), share)
 
-    groups = linked_groups(classes.select(F.col("code").alias("id"), *facts), near, verify)
+    items = classes.withColumnRenamed("code", "id")
+    groups = linked_groups(items.select("id", *facts[:-1]), items.select("id", "keys"), near, verify)
     labelled = classes.join(groups.withColumnRenamed("id", "code"), "code", "left").select(
         "code", "first", F.coalesce("component", "code").alias("label")
     )

@@ -21,13 +21,22 @@ Near = Callable[[str, str], Column]
 Verify = Callable[[DataFrame], DataFrame]
 
 
-def shared_keys(items: DataFrame) -> DataFrame:
+# Rows of ids and short facts, some 100 MB in memory, that may be sent to every task.
+MOST_SENT = 2_000_000
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked to be sent to every task if counted as few enough; else they join by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
     """``key, id, centre`` for every key of at least two items.
 
-    ``items`` has ``id`` and the array ``keys``.  The centre is the least of
+    ``keys`` has ``id`` and the array ``keys``.  The centre is the least of
     them, so it is the same one in most keys of a group.
     """
-    keyed = items.select("id", F.explode("keys").alias("key"))
+    keyed = keys.select("id", F.explode("keys").alias("key"))
     centres = (
         keyed.groupBy("key")
         .agg(F.min("id").alias("centre"), F.max("id").alias("last"))
@@ -35,22 +44,21 @@ def shared_keys(items: DataFrame) -> DataFrame:
     )
     # A changed key makes Spark shuffle the counted side anew, which lets it split a key with very many items.
     return (
-        keyed.withColumn("flipped", F.bitwise_not("key"))
+        keyed.select("id", F.bitwise_not("key").alias("flipped"))
         .join(centres.select(F.bitwise_not("key").alias("flipped"), "centre"), "flipped")
-        .select("key", "id", "centre")
+        .select(F.bitwise_not("flipped").alias("key"), "id", "centre")
     )
 
 
-def linked_groups(items: DataFrame, near: Near, verify: Verify) -> DataFrame:
+def linked_groups(facts: DataFrame, keys: DataFrame, near: Near, verify: Verify) -> DataFrame:
     """``id, component`` for the items linked with another one.
 
-    ``items`` has ``id`` (long), ``keys`` (array of long) and any columns
-    that ``near`` needs; ``near(a, b)`` is a cheap condition on the columns
+    ``keys`` has ``id`` (long) and ``keys`` (array of long); ``facts`` has
+    ``id`` and the columns that ``near`` needs.  ``near(a, b)`` is a cheap condition on the columns
     of the frames aliased *a* and *b* that no similar pair fails.
     ``verify`` takes pairs ``a, b`` and returns those that are similar.
     """
-    facts = items.drop("keys")
-    shared = stored(shared_keys(items), "shared-keys")
+    shared = stored(shared_keys(keys), "shared-keys")
 
     def close(pairs: DataFrame) -> DataFrame:
         joined = pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))

@@ -86,10 +86,10 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     again = found.groupBy("anchor").agg(F.sum("n").alias("times")).where("times > 1")
     # A changed key makes Spark shuffle the counted side anew, which lets it split a very common anchor.
     return (
-        found.withColumn("flipped", F.bitwise_not("anchor"))
+        found.select("doc_id", F.bitwise_not("anchor").alias("flipped"))
         .join(again.select(F.bitwise_not("anchor").alias("flipped")), "flipped")
         .groupBy("doc_id")
-        .agg(F.collect_set("anchor").alias("anchors"))
+        .agg(F.collect_set(F.bitwise_not("flipped")).alias("anchors"))
     )
 
 

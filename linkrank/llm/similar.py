@@ -5,21 +5,24 @@ can be differences between two similar sets of that size, plus one.  Two
 similar sets then agree on at least one whole segment (pigeonhole), and the
 hash of a segment is the key under which they meet (after Deng et al., "An
 Efficient Partition Based Method for Exact Set Similarity Joins", PVLDB
-2015).  An empty segment says nothing and would bring all short documents
-together; a document with one uses the one-deletion neighbours of its other
-segments instead, which cost more keys but bear one more difference each.
+2015).  An empty segment says nothing and would bring unrelated documents
+together.  What is lost with it is made up for in the cheaper way: large sets
+get spare segments, one key each; small sets add the one-deletion neighbours
+of their filled segments, which bear one more difference each.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.linking import linked_groups
+from linkrank.llm.linking import linked_groups, small
 from linkrank.llm.words import combine, mix, runs, slices
 from linkrank.session import stored
 
@@ -42,12 +45,26 @@ def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(grams[first : last - width + 1] if n >= width else runs(codes[first:last], n) if n else codes[:0])
 
 
-def segment_keys(grams: np.ndarray, share: int) -> np.ndarray:
-    """The keys of a set under which every set similar to it has one too.
+@lru_cache(maxsize=None)
+def segments(band: int, share: int) -> tuple[int, int]:
+    """How many segments the sets of a band have, and how many of them may be empty.
 
-    ``share`` is the least Jaccard similarity in percent.  Sets of up to *s*
-    n-grams differ in at most ``2 s (100 - share) / (100 + share)``.
+    Sets of up to *s* n-grams that are similar differ in at most
+    ``2 s (100 - share) / (100 + share)`` of them.  One more segment, and a
+    spare one for each that may be empty in both sets, leave one segment that
+    is filled and equal.  Small sets have no room for spare segments.
     """
+    least = int(2 * BANDS[band] * (100 - share) // (100 + share)) + 1
+    smallest = int(BANDS[band - 1]) + 1 if band else 1
+    for count in range(least, 2 * least + 1):
+        empty = count * math.exp(-smallest / count)
+        if count - least >= empty + 5 * math.sqrt(empty):
+            return count, count - least
+    return least, 0
+
+
+def segment_keys(grams: np.ndarray, share: int) -> np.ndarray:
+    """The keys of a set; every set with ``share`` percent Jaccard similarity has one of them too."""
     if not len(grams):
         return grams
     own = int(np.searchsorted(BANDS, len(grams)))
@@ -55,20 +72,21 @@ def segment_keys(grams: np.ndarray, share: int) -> np.ndarray:
     bands = [own, own + 1] if len(grams) * 100 // share > BANDS[own] else [own]
     keys = []
     for band in bands:
-        count = int(2 * BANDS[band] * (100 - share) // (100 + share)) + 1
+        count, spare = segments(band, share)
         seed = np.uint64(band * 0x1000003)
         place = (mix(grams ^ seed) % np.uint64(count)).astype(np.int64)
+        code = mix(grams + seed)
         total = np.zeros(count, np.uint64)
-        np.add.at(total, place, mix(grams + seed))
+        np.add.at(total, place, code)
         filled = np.bincount(place, minlength=count) > 0
         segment = mix(np.arange(count, dtype=np.uint64) + (seed << np.uint64(20)))
-        if filled.all():
-            keys.append(combine(segment, total))
-            continue
         keys.append(combine(segment[filled], total[filled]))
-        keys.append(combine(segment[place], total[place] - mix(grams + seed)))
-        if 2 * filled.sum() <= count:
-            keys.append(combine(segment[~filled], total[~filled]))
+        empty = count - int(filled.sum())
+        if empty > spare:
+            if not spare:
+                keys.append(combine(segment[place], total[place] - code))
+            if spare or 2 * empty >= count:
+                keys.append(combine(segment[~filled], total[~filled]))
     return np.unique(np.concatenate(keys))
 
 
@@ -79,27 +97,39 @@ def parity(grams: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def signatures(docs: DataFrame, width: int, share: int) -> DataFrame:
-    """``doc_id, n_shingles, code_a, code_b, keys, s0..s3``: what a document is compared by."""
-    names = ["doc_id", "n_shingles", "code_a", "code_b", "keys", *(f"s{i}" for i in range(SKETCH))]
+def signatures(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n_shingles, code_a, code_b, s0..s3``: size, hash and sketch of each set."""
+    names = ["doc_id", "n_shingles", "code_a", "code_b", *(f"s{i}" for i in range(SKETCH))]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for grams in gram_sets(batch.column(1), width):
-                code = [int(x) for x in np.array([grams.sum(dtype=np.uint64), mix(grams).sum(dtype=np.uint64)]).view(np.int64)]
-                rows.append((len(grams), *code, segment_keys(grams, share).view(np.int64), *parity(grams).tolist()))
-            columns = list(zip(*rows)) or [[]] * (len(names) - 1)
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] + [pa.int64()] * SKETCH
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], names)
+                code = np.array([grams.sum(dtype=np.uint64), mix(grams).sum(dtype=np.uint64)]).view(np.int64)
+                rows.append((len(grams), *code.tolist(), *parity(grams).tolist()))
+            columns = np.array(rows, np.int64).reshape(-1, len(names) - 1).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns.copy())], names)
+
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+
+
+def set_keys(docs: DataFrame, width: int, share: int) -> DataFrame:
+    """``id, keys``: the keys under which each document meets similar ones."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [segment_keys(grams, share).view(np.int64) for grams in gram_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
 
-    kinds = "doc_id long, n_shingles long, code_a long, code_b long, keys array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, kinds + "".join(f", s{i} long" for i in range(SKETCH)))
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, keys array<long>")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
     """The pairs ``a, b`` of document ids whose n-gram sets are similar, compared exactly."""
-    texts = docs.select("doc_id", "text")
+    pairs = stored(pairs, "document-pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # What follows reads the candidates' texts only.
+    texts = stored(docs.select("doc_id", "text").join(small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -126,10 +156,10 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 80) -> DataF
     blank texts have no n-grams and are linked with nothing.  Rows with equal
     sets are one class, compared once.
     """
-    signed = stored(signatures(docs, width, share), "signatures")
+    signed = stored(signatures(docs, width), "signatures")
     same = ["n_shingles", "code_a", "code_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("keys", *(f"s{i}" for i in range(SKETCH)))]
+        F.min("doc_id").alias("id"), *[F.min(f"s{i}").alias(f"s{i}") for i in range(SKETCH)]
     )
     classes = stored(classes, "gram-classes")
 
@@ -139,7 +169,9 @@ def similar_documents(docs: DataFrame, width: int = 5, share: int = 80) -> DataF
         return (100 * F.least(n, m) >= share * F.greatest(n, m)) & ((100 + share) * flipped <= (100 - share) * (n + m))
 
     items = classes.drop("code_a", "code_b")
-    groups = linked_groups(items, near, lambda pairs: verified(pairs, docs, width, share))
+    copies = signed.select("doc_id").join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    first = docs.join(small(stored(copies, "copies")), "doc_id", "left_anti")
+    groups = linked_groups(items, set_keys(first, width, share), near, lambda pairs: verified(pairs, docs, width, share))
     labels = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("label"))
     return signed.select("doc_id", *same).join(labels, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")
