@@ -97,6 +97,15 @@ def parse_edges(lines: DataFrame, dialect: str, **options) -> DataFrame:
     raise ValueError(f"unknown edge dialect {dialect!r}; use 'whitespace' or 'wiki'")
 
 
+def edges_among(edges: DataFrame, prefix: str) -> DataFrame:
+    """The edges of which both ends start with ``prefix``.
+
+    The target comes first: a line without one then fails even if its source
+    has another prefix.
+    """
+    return edges.where(F.col("dst").startswith(prefix) & F.col("src").startswith(prefix))
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` pairs; self-loops stay.
 

@@ -19,6 +19,7 @@ from linkrank.functions.time import (
     utc_hour,
 )
 from linkrank.operators.tables import top_n_per_group
+from linkrank.session import shuffle_partitions, stored
 
 # Lateness beyond which a reading counts as late, in seconds.
 LATE_AFTER_SECONDS = 3600
@@ -97,28 +98,21 @@ def top_per_country(export: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("country_code", F.col("position").cast("int"), "reading_id", "event_time")
 
 
-def late_rows(export: DataFrame, buckets: int = 4096) -> DataFrame:
+def late_rows(export: DataFrame, ranges: int | None = None) -> DataFrame:
     """Readings whose event time is more than an hour before the greatest
     event time among readings with a smaller (numeric) reading id.
 
-    Arrival order is split into ``buckets`` contiguous id ranges.  The
-    running maximum is computed inside each range, and the maxima of earlier
-    ranges come from a running max over one row per range, so no task sees
-    more than one range.
+    Arrival order is split into id ranges of about as many rows each, as many
+    as the session has shuffle partitions unless ``ranges`` says otherwise.
+    The running maximum is computed inside each range, and the maxima of
+    earlier ranges come from a running max over one row per range.
     """
     timed = dedup_rows(export).select(
         "reading_id", numeric_id("reading_id").alias("rid"), event_time("timestamp").alias("event_time")
     ).where(F.col("rid").isNotNull())
-    bounds = timed.agg(F.min("rid").alias("lo"), F.max("rid").alias("hi")).first()
-    if bounds["lo"] is None:
-        return timed.select(
-            "reading_id", "event_time",
-            F.lit(None).cast("timestamp").alias("seen_before"),
-            F.lit(None).cast("long").alias("lateness_seconds"),
-        ).limit(0)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucketed = timed.withColumn("bucket", ((F.col("rid") - F.lit(lo)) / F.lit(width)).cast("long"))
+    spread = timed.repartitionByRange(ranges or shuffle_partitions(export.sparkSession), "rid")
+    # Stored, since both uses below need the same ranges.
+    bucketed = stored(spread.withColumn("bucket", F.spark_partition_id()), "id-ranges")
     within = Window.partitionBy("bucket").orderBy("rid").rangeBetween(Window.unboundedPreceding, -1)
     per_bucket = bucketed.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
     earlier = per_bucket.select(
@@ -175,3 +169,22 @@ def device_summary(export: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_time"),
         F.avg("t").alias("avg_temp"),
     )
+
+
+def device_gaps(export: DataFrame, hours: int = 24) -> DataFrame:
+    """``device_id, gap_start, gap_end, gap_seconds``: silences of more than ``hours`` hours.
+
+    Time is cut into blocks of that length, so a silence can only lie between
+    the last reading of one block and the first of the device's next one.  A
+    busy device thus counts with one row per block, not one per reading.
+    """
+    seconds = hours * 3600
+    timed = export.select("device_id", event_time("timestamp").alias("t")).where(F.col("t").isNotNull())
+    blocks = timed.groupBy("device_id", F.floor(F.unix_seconds("t") / F.lit(seconds)).alias("block")).agg(
+        F.min("t").alias("first"), F.max("t").alias("gap_start")
+    )
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("block"))
+    silence = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return blocks.withColumn("gap_end", following).where(silence > F.lit(seconds * 1_000_000)).select(
+        "device_id", "gap_start", "gap_end", F.floor(silence / F.lit(1_000_000)).cast("long").alias("gap_seconds")
+    )

@@ -318,6 +318,14 @@ def _latest_saved(spark: SparkSession, state_dir: str, limit: int) -> tuple[int,
     return best, saved[best]
 
 
+def edge_fingerprint(edges: DataFrame) -> str:
+    """Edge lines and the sum of their hashes: tells one input from another, whatever its order."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("hashes")
+    ).first()
+    return f"{row['lines']}:{row['hashes'] or 0}"
+
+
 def iterate_ranks(
     links: LinkTable,
     iterations: int,
@@ -325,13 +333,15 @@ def iterate_ranks(
     state_dir: str | None = None,
     save_every: int = 5,
     report: Callable[[IterationInfo], None] | None = None,
+    input_id: str = "",
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(k, ranks_k)`` for k = start .. iterations.
 
     ``start`` is 0, or with ``state_dir`` the last iteration saved there by
     an earlier, stopped run with the same inputs.  Ranks are written to
     ``state_dir`` every ``save_every`` iterations and at the end, so a
-    restarted run repeats at most ``save_every - 1`` iterations.
+    restarted run repeats at most ``save_every - 1`` iterations.  Saved ranks
+    carry ``input_id``, and those of another input are refused.
 
     The yielded frames are lazy unless a checkpoint or save has just cut
     their lineage; kept rank vectors are released when the generator ends.
@@ -340,8 +350,12 @@ def iterate_ranks(
     start, ranks = 0, None
     if state_dir is not None:
         saved = _latest_saved(spark, state_dir, max(iterations, 0))
-        if saved is not None:
-            start, ranks = saved[0], links.encode(spark.read.parquet(saved[1]))
+        rows = spark.read.parquet(saved[1]) if saved is not None else None
+        first = rows.select("input_id").first() if rows is not None else None
+        if first is not None:
+            if first["input_id"] != input_id:
+                raise ValueError(f"{state_dir} holds the ranks of another input; use a new folder")
+            start, ranks = saved[0], links.encode(rows.select("node", "rank"))
             log.info("resuming ranking after saved iteration %d", start)
     if ranks is None:
         ranks = initial_ranks(links)
@@ -368,8 +382,9 @@ def iterate_ranks(
             if state_dir is not None and (k % save_every == 0 or k == iterations):
                 # Saved by node name, so a rerun can resume with a new dictionary;
                 # each save goes to a fresh folder and counts once complete.
-                ranks = ranks.checkpoint(eager=True)
-                links.decode(ranks).write.parquet(new_folder(state_dir, _STATE_PREFIX, k))
+                path = new_folder(state_dir, _STATE_PREFIX, k)
+                links.decode(ranks).withColumn("input_id", F.lit(input_id)).write.parquet(path)
+                ranks = links.encode(spark.read.parquet(path).select("node", "rank"))
             elif layout.checkpoint_every and k % layout.checkpoint_every == 0:
                 ranks = ranks.checkpoint(eager=True)
             elif layout.cache_ranks:
@@ -396,14 +411,14 @@ def pagerank(
 ) -> DataFrame:
     """Ranks (``node, rank``) after ``iterations`` over the ``src, dst`` edges.
 
-    The result is materialised in the session's checkpoint folder (or in
-    ``state_dir``), and every table kept in memory on the way is released,
+    The result is materialised in the session's checkpoint folder, and every table kept in memory on the way is released,
     so the returned frame is cheap to reuse.
     """
     links = build_links(edges, layout)
     try:
         final = None
-        for _, ranks in iterate_ranks(links, iterations, layout, state_dir, save_every, report):
+        input_id = edge_fingerprint(edges) if state_dir is not None else ""
+        for _, ranks in iterate_ranks(links, iterations, layout, state_dir, save_every, report, input_id):
             final = ranks
         return settle(final)
     finally:

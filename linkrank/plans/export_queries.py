@@ -113,3 +113,8 @@ def export_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_device_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device: readings, first and last event time, mean temperature."""
     return X.device_summary(device_export(spark, sf_dir))
+
+
+def export_device_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device: stretches of more than 24 hours without a reading."""
+    return X.device_gaps(device_export(spark, sf_dir))

@@ -385,6 +385,12 @@ def wiki_top_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _ranked_top(ranks, 20)
 
 
+def wiki_category_subgraph_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Category pages ranked by the links among them alone, after 10 iterations."""
+    edges = E.wiki_edges(table_lines(wiki_link_lines(spark, sf_dir)))
+    return pagerank(E.edges_among(edges, "category:"), WIKI_ITERATIONS)
+
+
 def approx_rank_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate quantiles of the web ranks after 15 iterations."""
     return S.rank_quantiles(web_ranks(spark, sf_dir))

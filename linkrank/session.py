@@ -82,5 +82,33 @@ def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int,
     return found
 
 
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give the complete folder ``written`` its final name ``path``.
+
+    So ``path`` never holds half a result.  A folder there without data and
+    without the marker of a finished write is filled; any other is refused.
+    """
+    fs, source = hadoop_fs(spark, written)
+    target = hadoop_fs(spark, path)[1]
+    if is_free(spark, path):
+        if not fs.exists(target):
+            moves = [(source, target)]
+        else:
+            files = sorted((s.getPath() for s in fs.listStatus(source)), key=lambda p: p.getName() == DONE)
+            moves = [(file, target.suffix(f"/{file.getName()}")) for file in files]
+        if all(fs.rename(*move) for move in moves):
+            return
+    raise FileExistsError(f"{path} can't take the result, which is in {written}")
+
+
+def is_free(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is missing, or a folder with neither data nor the marker of a finished write."""
+    fs, target = hadoop_fs(spark, path)
+    if not fs.exists(target):
+        return True
+    names = [s.getPath().getName() for s in fs.listStatus(target)]
+    return fs.getFileStatus(target).isDirectory() and DONE not in names and all(n[0] in "_." for n in names)
+
+
 def new_folder(folder: str, prefix: str, number: int) -> str:
     return f"{folder.rstrip('/')}/{prefix}{number:09d}-{uuid.uuid4().hex[:12]}"

@@ -75,11 +75,11 @@ def test_late_rows_match_brute_force(spark):
     base = 1772323200
     stamps = [0, 600, 7300, 3500, 3700, 9000, 100, 8999, 5400, 20000, 16300, 16399]
     rows = [(str(i + 1), "d", "US", "1", str(base + s)) for i, s in enumerate(stamps)]
-    rows += [("5", "d", "US", "1", str(base + 3700)), ("13", "d", "US", "1", None), ("14", "d", "US", "1", "bad")]
+    rows += [("5", "d", "US", "1", str(base + 3700)), ("13", "d", "US", "1", None), ("14", "d", "US", "1", "bad"), ("999999999999", "d", "US", "1", str(base))]
     df = export(spark, rows)
     got = sorted(
         (r.reading_id, r.event_time, r.seen_before, r.lateness_seconds)
-        for r in X.late_rows(df, buckets=3).collect()
+        for r in X.late_rows(df, ranges=3).collect()
     )
     as_time = [
         (r[0], None if r[4] in (None, "bad") else dt.datetime.fromtimestamp(int(r[4]), UTC).replace(tzinfo=None))
@@ -109,3 +109,18 @@ def test_device_summary_and_audit(spark):
     counts, quarantine = X.timestamp_audit(df)
     assert sorted((r.format, r.rows) for r in counts.collect()) == [("empty", 1), ("other", 1), ("seconds", 2)]
     assert sorted(r.reading_id for r in quarantine.collect()) == ["2", "3"]
+
+
+def test_device_gaps_are_longer_than_the_interval(spark):
+    base, day = 1772323200 + 3600, 86400
+    stamps = {"a": [0, day, 2 * day + 1, 2 * day + 1, 5 * day + 7, 5 * day + 8], "b": [0], "c": [3 * day, 0, day + day // 2]}
+    rows = [("1", d, "US", "1", str(base + s)) for d, times in stamps.items() for s in times] + [("2", "b", "US", "1", "bad")]
+    start = dt.datetime.fromtimestamp(base, UTC).replace(tzinfo=None)
+    got = sorted((r.device_id, int((r.gap_start - start).total_seconds()), int((r.gap_end - start).total_seconds()), r.gap_seconds)
+                 for r in X.device_gaps(export(spark, rows)).collect())
+    assert got == [
+        ("a", day, 2 * day + 1, day + 1),
+        ("a", 2 * day + 1, 5 * day + 7, 3 * day + 6),
+        ("c", 0, day + day // 2, day + day // 2),
+        ("c", day + day // 2, 3 * day, day + day // 2),
+    ]

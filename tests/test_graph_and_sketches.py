@@ -135,6 +135,13 @@ def test_monte_carlo_ranks_track_settled_ranks(spark):
     assert errors[len(errors) // 2] < 0.1
 
 
+def test_monte_carlo_covers_just_the_nodes_that_keep_a_rank(spark):
+    exact = {r.node: r.rank for r in pagerank(edges(spark, SPECIAL), 60).collect()}
+    got = {r.node: r.rank for r in monte_carlo_ranks(edges(spark, SPECIAL), walks_per_node=20_000).collect()}
+    assert set(got) == set(exact) == {"a", "b", "c", "d"}
+    assert all(abs(got[n] - exact[n]) < 0.05 * exact[n] for n in exact)
+
+
 def test_profiles_of_an_empty_graph(spark):
     empty = edges(spark, [])
     assert G.graph_profile(empty).first().asDict() == {

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators.edges import whitespace_edges
+from linkrank.operators.edges import edges_among, whitespace_edges, wiki_edges
 from linkrank.operators.layout import Layout
 from linkrank.operators.ranking import build_links, iterate_ranks, mean_rank, pagerank
 from linkrank.plans.graph_queries import ranks_until_converged
-from linkrank.plans.jobs import LAYOUTS
+from linkrank.plans.jobs import LAYOUTS, rank_job
+from linkrank.sources.ranks import read_ranks
 from tests.conftest import data_root
 from tests.faults import drop_cached_blocks
 
@@ -153,6 +154,32 @@ def test_restart_resumes_after_last_saved_iteration(spark, tmp_path, ids):
     assert_ranks(resumed, as_dict(pagerank(whitespace_edges(lines), 15)))
 
 
+def test_saved_ranks_of_another_input_are_refused(spark, tmp_path):
+    state = str(tmp_path / "state")
+    pagerank(edges(spark, [("a", "b"), ("b", "a")]), 2, state_dir=state)
+    with pytest.raises(ValueError, match="another input"):
+        pagerank(edges(spark, [("x", "y"), ("y", "x")]), 2, state_dir=state)
+
+
+def test_restart_over_a_half_written_output(spark, tmp_path):
+    source, out = tmp_path / "edges.txt", tmp_path / "out"
+    source.write_text("a b\nb a\n")
+    (out / "_temporary").mkdir(parents=True)
+    run = lambda: rank_job(spark, str(source), str(out), 2, state_dir=str(tmp_path / "state"))
+    run()
+    assert as_dict(read_ranks(spark, str(out))) == {"a": 1.0, "b": 1.0}
+    with pytest.raises(FileExistsError):
+        run()
+
+
+def test_links_among_pages_of_one_prefix(spark):
+    lines = ["Category:A\tCategory:B", "Category:B\tCategory:A", "Category:A\tPage"]
+    read = lambda rows: edges_among(wiki_edges(spark.createDataFrame([(r,) for r in rows], "value string")), "category:")
+    assert as_dict(pagerank(read(lines), 3)) == pytest.approx({"category:a": 1.0, "category:b": 1.0})
+    with pytest.raises(Exception):
+        read([*lines, "no tab"]).collect()
+
+
 def test_losing_cached_blocks_mid_run_changes_nothing(spark):
     lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
 
