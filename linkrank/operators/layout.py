@@ -41,20 +41,19 @@ class Layout:
         iterations (0: never).  Checkpoints go to the session's shared
         checkpoint folder, so a lost executor costs at most this many
         iterations of recomputation.
-    integer_ids, integer_ids_min_edges
+    integer_ids
         With keyed links, replace node names by 64-bit ids from a node
         dictionary for the whole loop, and restore names in the result.
         Joins, sorts and shuffles then handle fixed-width keys, and the
-        cached links take far less memory than two strings per edge.
-        ``None`` decides by size: graphs with at least
-        ``integer_ids_min_edges`` distinct edges are encoded, smaller ones
-        skip the dictionary's extra joins.
+        cached links take far less memory than two strings per edge.  Not
+        worth it where links aren't cached, as every iteration would encode
+        them again.
     split_heavy_sources, min_heavy_degree
-        With keyed links, a source whose out-degree exceeds both
+        The edges of a source whose out-degree exceeds both
         ``min_heavy_degree`` and the average number of edges per partition
-        is joined through a broadcast of its rank instead, and its edges
-        are spread over all partitions.  Fewer sources than partitions can
-        pass that bar, so the broadcast is bounded by the partition count.
+        are split over several salt values, and its rank is repeated for
+        each.  Fewer sources than partitions can pass that bar, so the list
+        of them that is broadcast is bounded by the partition count.
     """
 
     key_partitions: int | None = None
@@ -66,8 +65,7 @@ class Layout:
     cache_ranks: bool = False
     cache_contributions: bool = False
     checkpoint_every: int = 5
-    integer_ids: bool | None = None
-    integer_ids_min_edges: int = 5_000_000
+    integer_ids: bool = True
     split_heavy_sources: bool = True
     min_heavy_degree: int = 10_000
 

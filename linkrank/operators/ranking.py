@@ -42,10 +42,11 @@ RESET = 0.15
 class LinkTable:
     """Distinct edges with their source's out-degree, laid out for the loop.
 
-    In keyed layouts the links are hash-partitioned by ``src`` (plus a
-    ``salt`` column when some sources are very large: such a source's edges
-    are split over several salt values, and ``hot_sources`` lists those
-    sources with their salt count).
+    In keyed layouts the links are hash-partitioned by ``src``.  When some
+    sources hold more than a partition's share of the edges, links of every
+    layout have a ``salt`` column too: such a source's edges are split over
+    several salt values, and ``hot_sources`` lists those sources with their
+    salt count.
     """
 
     links: DataFrame
@@ -72,10 +73,6 @@ class LinkTable:
             return ranks
         return ranks.join(self.dictionary, "node").select(F.col("node_id").alias("node"), "rank")
 
-    def all_links(self) -> DataFrame:
-        """``src, dst, out_degree`` whatever the layout."""
-        return self.links.select("src", "dst", "out_degree")
-
     def release(self) -> None:
         for df in self.kept:
             df.unpersist()
@@ -111,6 +108,7 @@ def _hot_sources(degrees: DataFrame, stats, partitions: int, layout: Layout) ->
     return degrees.where(F.col("out_degree") > threshold).select(
         F.col("src").alias("hot_src"),
         F.ceil(F.col("out_degree") / F.lit(threshold)).cast("int").alias("salts"),
+        F.col("out_degree").alias("hot_degree"),
     )
 
 
@@ -155,52 +153,32 @@ def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
         degrees = degrees.persist(KEEP)
     staged = [unique, degrees] if keep else []
 
-    stats = _edge_stats(degrees) if layout.keyed else None
+    stats = _edge_stats(degrees)
     dictionary = None
-    if layout.keyed and (
-        layout.integer_ids or (layout.integer_ids is None and stats[0] >= layout.integer_ids_min_edges)
-    ):
+    if layout.keyed and layout.integer_ids:
         checkpoint_dir(spark)
         dictionary = node_dictionary(unique)
         unique = encode_edges(unique, dictionary).persist(KEEP)
         degrees = _degrees(unique).persist(KEEP)
         staged += [unique, degrees]
 
-    hot = None
+    hot = _hot_sources(degrees, stats, n, layout) if layout.split_heavy_sources else None
+    key = ["src"]
+    if hot is not None:
+        hot = hot.persist(KEEP)
+        key = ["src", "salt"]
+        salts = F.coalesce(F.col("salts"), F.lit(1))
+        unique = unique.join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left").select(
+            "src", "dst", F.pmod(F.xxhash64("dst"), salts).cast("int").alias("salt"), "hot_degree"
+        )
+    # A source in one piece has all its edges in one group; a split one brings its degree along.
+    part_degree = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    links = unique.repartition(n, *key).sortWithinPartitions(*key).select(
+        *key, "dst", (part_degree if hot is None else F.coalesce("hot_degree", part_degree)).alias("out_degree")
+    )
     if not layout.keyed:
-        # Keyless spread: the join with degrees shuffles by source (adaptive
-        # execution splits skewed partitions), then rows go round robin.
-        links = unique.join(degrees, "src").repartition(layout.spread_links)
         n = layout.spread_links
-    else:
-        if layout.split_heavy_sources:
-            hot = _hot_sources(degrees, stats, n, layout)
-        if hot is None:
-            by_source = Window.partitionBy("src")
-            links = (
-                unique.repartition(n, "src")
-                .sortWithinPartitions("src")
-                .withColumn("out_degree", F.count(F.lit(1)).over(by_source))
-            )
-        else:
-            hot = hot.persist(KEEP)
-            salted = unique.join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left").select(
-                "src",
-                "dst",
-                F.when(F.col("salts").isNull(), F.lit(0))
-                .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
-                .alias("salt"),
-            )
-            by_source = Window.partitionBy("src", "salt")
-            links = (
-                salted.repartition(n, "src", "salt")
-                .sortWithinPartitions("src", "salt")
-                .withColumn("part_degree", F.count(F.lit(1)).over(by_source))
-                .join(F.broadcast(degrees.join(F.broadcast(hot), F.col("src") == F.col("hot_src"))
-                                  .select(F.col("src").alias("hot_node"), F.col("out_degree").alias("hot_degree"))),
-                      F.col("src") == F.col("hot_node"), "left")
-                .select("src", "salt", "dst", F.coalesce("hot_degree", "part_degree").alias("out_degree"))
-            )
+        links = links.repartition(n)
     table = LinkTable(
         links=links, sources=degrees, partitions=n, keyed=layout.keyed, hot_sources=hot, dictionary=dictionary
     )
@@ -227,11 +205,21 @@ def initial_ranks(links: LinkTable | DataFrame) -> DataFrame:
     return sources.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
 
 
-def attach_ranks(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Inner join of links (``src, dst, out_degree``) with ranks on the source."""
-    return links.join(ranks, links["src"] == ranks["node"]).select(
-        links["src"], links["dst"], links["out_degree"], ranks["rank"]
-    )
+def attach_ranks(table: LinkTable, ranks: DataFrame) -> DataFrame:
+    """``src, dst, out_degree, rank``: the links whose source is ranked, with its rank.
+
+    The ranks of hot sources are repeated once per salt value; every other
+    node keeps a single row with salt 0.  The rank vector is used once, so
+    the plan grows linearly with the iterations.
+    """
+    links, same = table.links, F.col("src") == F.col("node")
+    if table.salted:
+        salts = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+        ranks = ranks.join(F.broadcast(table.hot_sources), F.col("node") == F.col("hot_src"), "left").select(
+            "node", F.explode(salts).alias("node_salt"), "rank"
+        )
+        same = same & (F.col("salt") == F.col("node_salt"))
+    return links.join(ranks, same).select("src", "dst", "out_degree", "rank")
 
 
 def contributions(joined: DataFrame) -> DataFrame:
@@ -255,22 +243,7 @@ def damp(totals: DataFrame) -> DataFrame:
 def _iteration_contributions(links: LinkTable, ranks: DataFrame, layout: Layout) -> DataFrame:
     if links.keyed and layout.partition_ranks:
         ranks = ranks.repartition(links.partitions, "node")
-    if links.salted:
-        # Hot sources' ranks are repeated once per salt value; every other
-        # node keeps a single row with salt 0.  The rank vector is used once,
-        # so the plan grows linearly with the iterations.
-        hot = F.broadcast(links.hot_sources)
-        expanded = ranks.join(hot, F.col("node") == F.col("hot_src"), "left").select(
-            "node",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
-            "rank",
-        )
-        joined = links.links.join(
-            expanded, (links.links["src"] == expanded["node"]) & (links.links["salt"] == expanded["salt"])
-        ).select(links.links["dst"], links.links["out_degree"], expanded["rank"])
-    else:
-        joined = attach_ranks(links.links, ranks)
-    contribs = contributions(joined)
+    contribs = contributions(attach_ranks(links, ranks))
     if layout.contribution_partitions:
         contribs = contribs.repartition(layout.contribution_partitions)
     if layout.coalesce_contributions:

@@ -326,27 +326,27 @@ def _first_iteration(spark: SparkSession, sf_dir: str):
     """
     links = build_links(web_edges(spark, sf_dir), Layout(cache_links=False, integer_ids=False))
     links.release()
-    ranks1 = damp(sum_contributions(contributions(attach_ranks(links.all_links(), initial_ranks(links)))))
+    ranks1 = damp(sum_contributions(contributions(attach_ranks(links, initial_ranks(links)))))
     return links, ranks1
 
 
 def links_ranks_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct web edges with the source's out-degree and its rank after one iteration."""
     links, ranks1 = _first_iteration(spark, sf_dir)
-    return attach_ranks(links.all_links(), ranks1)
+    return attach_ranks(links, ranks1)
 
 
 def rank_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per distinct edge: the source's first-iteration rank divided by its out-degree."""
     links, ranks1 = _first_iteration(spark, sf_dir)
-    joined = attach_ranks(links.all_links(), ranks1)
+    joined = attach_ranks(links, ranks1)
     return joined.select("src", "dst", (F.col("rank") / F.col("out_degree")).alias("contribution"))
 
 
 def contribution_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contributions each node receives in the second iteration, summed."""
     links, ranks1 = _first_iteration(spark, sf_dir)
-    return sum_contributions(contributions(attach_ranks(links.all_links(), ranks1)))
+    return sum_contributions(contributions(attach_ranks(links, ranks1)))
 
 
 def rank_damping(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_layouts_do_not_change_ranks(spark, name):
     Layout(integer_ids=True),
     Layout(integer_ids=True, key_partitions=40, partition_ranks=True, min_heavy_degree=5),
     Layout(integer_ids=True, cache_links=False),
-    Layout(integer_ids=None, integer_ids_min_edges=1),
+    Layout(),
 ])
 def test_integer_ids_do_not_change_ranks(spark, layout):
     lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
@@ -78,14 +78,6 @@ def test_integer_ids_do_not_change_ranks(spark, layout):
     assert_ranks(as_dict(pagerank(whitespace_edges(lines), 15, layout)), base)
 
 
-def test_small_graphs_keep_names(spark):
-    links = build_links(edges(spark, SPECIAL))
-    try:
-        assert links.dictionary is None
-    finally:
-        links.release()
-
-
 @pytest.mark.parametrize("partitions", [16, 40])
 def test_salting_hot_sources_does_not_change_ranks(spark, partitions):
     lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
@@ -100,6 +92,21 @@ def test_salting_hot_sources_does_not_change_ranks(spark, partitions):
     assert_ranks(as_dict(pagerank(whitespace_edges(lines), 15, layout)), base)
 
 
+def test_a_hub_is_split_in_spread_layouts(spark):
+    # Half of all edges leave one page.
+    pairs = [("hub", f"n{i}") for i in range(400)] + [(f"n{i}", f"n{(i * 7 + 1) % 400}") for i in range(399)] + [("n399", "hub")]
+    layout = Layout(spread_links=8, cache_links=False, min_heavy_degree=5)
+    links = build_links(edges(spark, pairs), layout)
+    try:
+        largest = links.links.groupBy("src", "salt").count().agg(F.max("count")).first()[0]
+        assert largest < 200
+        assert {r.out_degree for r in links.links.where("src = 'hub'").collect()} == {400}
+    finally:
+        links.release()
+    base = as_dict(pagerank(edges(spark, pairs), 4, Layout(split_heavy_sources=False)))
+    assert_ranks(as_dict(pagerank(edges(spark, pairs), 4, layout)), base)
+
+
 def test_input_order_and_duplicates_do_not_matter(spark):
     doubled = SPECIAL + list(reversed(SPECIAL))
     df = edges(spark, doubled).repartition(5)
