@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linkrank.llm.linking import linked_groups, small
-from linkrank.llm.words import Words, combine, mix, slices
+from linkrank.llm.words import Words, combine, distinct, mix, slices
 from linkrank.session import stored
 
 HASHES = 3
@@ -34,24 +34,28 @@ def simhash(part: Words, codes: np.ndarray) -> np.ndarray:
     marks.  Where as many words have a bit as lack it, the least word code decides.
     """
     line_bits = np.uint64(max(int(part.last - part.first), 1).bit_length())
-    distinct = np.unique(part.owner().astype(np.uint64) << (np.uint64(64) - line_bits) | codes >> line_bits)
-    line = (distinct >> (np.uint64(64) - line_bits)).astype(np.int64)
-    codes = distinct << line_bits
+    pairs = distinct(part.owner().astype(np.uint64) << (np.uint64(64) - line_bits) | codes >> line_bits)
+    line = (pairs >> (np.uint64(64) - line_bits)).astype(np.int64)
+    codes = pairs << line_bits
     first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[: len(line)])
-    full, size = line[first], np.diff(np.append(first, len(line))).astype(np.uint64)
     bits = np.zeros((part.last - part.first, HASHES * 64), np.uint8)
-    if not len(full):
+    if not len(first):
         return bits
-    lanes, low = np.uint64(0x0000000100000001), np.uint64(0xFFFFFFFF)
+    size = np.diff(np.append(first, len(line)))
+    # A 64-bit sum counts several bits at once, each in a lane wide enough for the longest line.
+    lane = np.uint16 if size.max() < 1 << 16 else np.uint32
+    width = 8 * np.dtype(lane).itemsize
+    ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
+    lanes = lambda sums: sums.view(lane).reshape(len(first), -1)
+    size = size.astype(lane)[:, None]
+    found = np.zeros((len(first), HASHES, 64 // width, width), np.uint8)
     for k in range(HASHES):
         code = mix(codes ^ np.uint64(0x9E3779B97F4A7C15 * (k + 1) % 2**64))
         least = np.minimum.reduceat(code, first)
-        for shift in range(32):
-            # Two counts at a time, one in each half of the number.
-            total = np.add.reduceat((code >> np.uint64(shift)) & lanes, first)
-            tie = (least >> np.uint64(shift)) & lanes
-            bits[full, 64 * k + shift] = 2 * (total & low) + (tie & low) > size
-            bits[full, 64 * k + 32 + shift] = 2 * (total >> np.uint64(32)) + (tie >> np.uint64(32)) > size
+        for shift in map(np.uint64, range(width)):
+            tie = lanes(least >> shift & ones)
+            found[:, k, :, shift] = lanes(np.add.reduceat(code >> shift & ones, first)) > (size - tie) // 2
+    bits[line[first]] = found.reshape(len(first), -1)
     return bits
 
 

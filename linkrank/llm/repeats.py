@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import Words, runs, slices
+from linkrank.llm.words import Words, distinct, runs, slices
 
 ANCHOR = 6
 
@@ -109,7 +109,7 @@ def _suffixes(length: int):
                 codes, owner = part.codes(), part.owner()
                 least = _anchors(codes, _windows(part, length), length)[0]
                 # Anchors of all texts of the slice together; a few more suffixes pass than need to.
-                wanted = np.unique(own.flatten().to_numpy().view(np.uint64))
+                wanted = distinct(own.flatten().to_numpy().view(np.uint64))
                 place = np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)
                 at = np.flatnonzero((wanted[place] == least) & (least > 0) & (sizes[owner] > 0))
                 lead, rest = runs(codes, half), runs(codes, length - half)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.linking import linked_groups, small
-from linkrank.llm.words import combine, mix, runs, slices
+from linkrank.llm.words import combine, distinct, mix, runs, slices
 from linkrank.session import stored
 
 # Sets of sizes up to 1.5 times each other's share their number of segments.
@@ -42,7 +42,7 @@ def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         grams = runs(codes, width)
         for first, last in zip(part.begin[:-1], part.begin[1:]):
             n = last - first
-            yield np.unique(grams[first : last - width + 1] if n >= width else runs(codes[first:last], n) if n else codes[:0])
+            yield distinct(grams[first : last - width + 1] if n >= width else runs(codes[first:last], n) if n else codes[:0])
 
 
 @lru_cache(maxsize=None)
@@ -87,7 +87,7 @@ def segment_keys(grams: np.ndarray, share: int) -> np.ndarray:
                 keys.append(combine(segment[place], total[place] - code))
             if spare or 2 * empty >= count:
                 keys.append(combine(segment[~filled], total[~filled]))
-    return np.unique(np.concatenate(keys))
+    return distinct(np.concatenate(keys))
 
 
 def parity(grams: np.ndarray) -> np.ndarray:

@@ -66,6 +66,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order; for 64-bit hashes far faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One hash of an ordered pair of hashes."""
     return mix(left * np.uint64(0x9E3779B97F4A7C15) + right)
