@@ -8,7 +8,7 @@ words.  Similar lines form groups, of which the first occurrence stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ from linkrank.session import stored
 HASHES = 3
 # Lines whose words are 80% alike differ in about a fifth of the SimHash, unrelated ones in half.
 MOST_BITS = 64 * HASHES // 3
+# Rows of the edit table that are worked on together.
+ROWS = 4096
 
 
 def simhash(part: Words, codes: np.ndarray) -> np.ndarray:
@@ -106,27 +108,39 @@ def line_table(docs: DataFrame, block: int, share: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, kinds)
 
 
-def edit_similar(x: np.ndarray, y: np.ndarray, share: float) -> bool:
+def edit_distance(x: Sequence[int], y: Sequence[int]) -> int:
+    """How many words must be added, removed or replaced to turn ``x`` into ``y``.
+
+    The bits of two numbers say where the distance grows or shrinks down a
+    column of the usual table (Myers, "A fast bit-vector algorithm for
+    approximate string matching based on dynamic programming", 1999).  Rows
+    come in blocks, so the memory for very long lines stays bounded.
+    """
+    # The change of the distance from each column to the next, along the row above the block.
+    across = [1] * len(y)
+    for at in range(0, len(x), ROWS):
+        rows = x[at : at + ROWS]
+        every, last = (1 << len(rows)) - 1, len(rows) - 1
+        places: dict[int, int] = {}
+        for i, word in enumerate(rows):
+            places[word] = places.get(word, 0) | 1 << i
+        grows, shrinks = every, 0
+        for j, word in enumerate(y):
+            same, above = places.get(word, 0), across[j]
+            held = same | shrinks
+            same |= above < 0
+            level = ((same & grows) + grows ^ grows | same) & every
+            more, less = shrinks | every & ~(level | grows), grows & level
+            across[j] = (more >> last) - (less >> last)
+            more, less = (more << 1 | (above > 0)) & every, (less << 1 | (above < 0)) & every
+            grows, shrinks = less | every & ~(held | more), more & held
+    return len(x) + sum(across)
+
+
+def edit_similar(x: Sequence[int], y: Sequence[int], share: float) -> bool:
     """Whether the word edit distance is at most ``1 - share`` of the longer line."""
     most = int((1 - share) * max(len(x), len(y)) + 1e-9)
-    n = min(len(x), len(y))
-    same = x[:n] == y[:n]
-    start = n if same.all() else int(np.argmin(same))
-    x, y = x[start:], y[start:]
-    n = min(len(x), len(y))
-    same = x[len(x) - n :][::-1] == y[len(y) - n :][::-1]
-    end = n if same.all() else int(np.argmin(same))
-    x, y = x[: len(x) - end], y[: len(y) - end]
-    if abs(len(x) - len(y)) > most:
-        return False
-    steps = np.arange(len(y) + 1)
-    row = steps
-    for i, word in enumerate(x, 1):
-        best = np.append(i, np.minimum(row[1:] + 1, row[:-1] + (y != word)))
-        row = np.minimum.accumulate(best - steps) + steps
-        if row.min() > most:
-            return False
-    return bool(row[-1] <= most)
+    return abs(len(x) - len(y)) <= most and edit_distance(x, y) <= most
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, share: float) -> DataFrame:
@@ -135,9 +149,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, share: float) -> DataFrame:
         lines.select(F.col("code").alias("b"), F.col("body").alias("y")), "b"
     )
 
-    def words(column: pa.Array) -> Iterator[np.ndarray]:
+    def words(column: pa.Array) -> Iterator[list[int]]:
         for part in slices(column, lower=True):
-            yield from np.split(part.codes(), part.begin[1:-1])
+            codes = part.codes()
+            yield from (codes[a:b].tolist() for a, b in zip(part.begin[:-1], part.begin[1:]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -67,6 +67,24 @@ def test_word_edit_similarity():
     assert lines.edit_similar(x, x, 0.8) and not lines.edit_similar(x, x[:10], 0.8)
 
 
+def test_word_edit_distance_matches_the_plain_table(monkeypatch):
+    def plain(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            left = [i]
+            for j, b in enumerate(y, 1):
+                left.append(min(row[j] + 1, left[-1] + 1, row[j - 1] + (a != b)))
+            row = left
+        return row[-1]
+
+    draw = random.Random(3)
+    for rows in (3, 8, 4096):
+        monkeypatch.setattr(lines, "ROWS", rows)
+        for _ in range(400):
+            x, y = ([draw.randrange(6) for _ in range(draw.randrange(14))] for _ in "xy")
+            assert lines.edit_distance(x, y) == plain(x, y)
+
+
 def test_vector_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD", 150)
     make = np.random.default_rng(1)
