@@ -23,6 +23,7 @@ from linkrank.llm.words import Words, combine, distinct, mix, slices
 from linkrank.session import stored
 
 HASHES = 3
+SKETCH = [f"s{k}" for k in range(HASHES)]
 # Lines whose words are 80% alike differ in about a fifth of the SimHash, unrelated ones in half.
 MOST_BITS = 64 * HASHES // 3
 # Rows of the edit table that are worked on together.
@@ -61,15 +62,13 @@ def simhash(part: Words, codes: np.ndarray) -> np.ndarray:
     return bits
 
 
-def line_table(docs: DataFrame, block: int, share: float) -> DataFrame:
-    """``doc_id, line, code, n_words, s0, s1, s2, keys``: one row per line with a word.
+def line_table(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, code, n_words, s0, s1, s2``: one row per line with a word.
 
-    ``code`` is equal for equal normalised lines; ``keys`` are the blocks of
-    ``block`` bits of the line's SimHash, which ``s0`` and so on hold whole.
-    A line so short that no edit leaves it similar has no keys.
+    ``code`` is equal for equal normalised lines; ``s0`` and so on hold the
+    line's SimHash.
     """
-    sketch = [f"s{k}" for k in range(HASHES)]
-    names = ["doc_id", "line", "code", "n_words", *sketch, "keys"]
+    names = ["doc_id", "line", "code", "n_words", *SKETCH]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,14 +83,9 @@ def line_table(docs: DataFrame, block: int, share: float) -> DataFrame:
                 total = np.concatenate([[np.uint64(0)], np.cumsum(combine(codes, place.astype(np.uint64)), dtype=np.uint64)])
                 code = mix(total[part.begin[1:]] - total[part.begin[:-1]]).view(np.int64)
                 bits = simhash(part, codes)
-                blocks = bits.shape[1] // block
-                powers = 1 << np.arange(block, dtype=np.int64)
-                keys = np.stack([bits[:, b * block : (b + 1) * block] @ powers * 64 + b for b in range(blocks)], 1)
                 full = size > 0
                 where = np.arange(part.first, part.last)[full]
                 whole = np.packbits(bits, axis=1).view(np.int64)[full]
-                long = size[full] * (1 - share) + 1e-9 >= 1
-                ends = np.append(0, np.cumsum(long * blocks)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[text[where]]),
@@ -99,13 +93,24 @@ def line_table(docs: DataFrame, block: int, share: float) -> DataFrame:
                         pa.array(code[full]),
                         pa.array(size[full]),
                         *[pa.array(np.ascontiguousarray(whole[:, k])) for k in range(HASHES)],
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full][long].ravel())),
                     ],
                     names,
                 )
 
-    kinds = "doc_id long, line long, code long, n_words long" + "".join(f", {s} long" for s in sketch) + ", keys array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, kinds)
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+
+
+def block_keys(block: int) -> Column:
+    """The SimHash cut into blocks of ``block`` bits, each followed by its number."""
+
+    def bits(at: int) -> Column:
+        word, shift = divmod(at, 64)
+        found = F.shiftrightunsigned(SKETCH[word], shift)
+        if shift + block > 64:
+            found = found.bitwiseOR(F.shiftleft(SKETCH[word + 1], 64 - shift))
+        return found.bitwiseAND(F.lit((1 << block) - 1))
+
+    return F.array(*[bits(b * block) * 64 + b for b in range(64 * HASHES // block)])
 
 
 def edit_distance(x: Sequence[int], y: Sequence[int]) -> int:
@@ -173,16 +178,18 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
     that chance agreement stays rare.
     """
     block = max(24, docs.count().bit_length() + 8)
-    facts = ["n_words", *(f"s{k}" for k in range(HASHES)), "keys"]
-    table = stored(line_table(docs, block, share), "lines")
+    facts = ["n_words", *SKETCH]
+    table = stored(line_table(docs), "lines")
     classes = stored(
-        table.groupBy("code").agg(F.min(F.struct("doc_id", "line")).alias("first"), *[F.first(c).alias(c) for c in facts]),
+        table.groupBy("code").agg(
+            F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in facts]
+        ),
         "line-classes",
     )
 
     def near(a: str, b: str) -> Column:
         n, m = F.col(f"{a}.n_words"), F.col(f"{b}.n_words")
-        flipped = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(HASHES)), F.lit(0))
+        flipped = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
         return (F.least(n, m) >= share * F.greatest(n, m)) & (flipped <= MOST_BITS)
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -196,13 +203,16 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
         return _verified(pairs, bodies.dropDuplicates(["code"]), share)
 
     items = classes.withColumnRenamed("code", "id")
-    groups = linked_groups(items.select("id", *facts[:-1]), items.select("id", "keys"), near, verify)
-    labelled = classes.join(groups.withColumnRenamed("id", "code"), "code", "left").select(
+    # A line so short that no edit leaves it similar has no keys.
+    keys = items.where(F.col("n_words") * (1 - share) + 1e-9 >= 1).select("id", block_keys(block).alias("keys"))
+    groups = linked_groups(items.select("id", *facts), keys, near, verify)
+    # Lines that occur once and resemble no other stay, and need no look at their group.
+    labelled = classes.join(groups.withColumnRenamed("id", "code"), "code", "left").where("times > 1 OR component IS NOT NULL").select(
         "code", "first", F.coalesce("component", "code").alias("label")
     )
     keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
     kept = stored(labelled.join(keepers, "label").select("code", "keeper"), "kept-lines")
-    dropped = table.select("doc_id", "line", "code").join(kept, "code").where(F.struct("doc_id", "line") != F.col("keeper"))
+    dropped = table.select("doc_id", "line", "code").join(small(kept), "code").where(F.struct("doc_id", "line") != F.col("keeper"))
     return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
