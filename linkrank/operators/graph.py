@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_edges, out_degree
-from linkrank.session import checkpoint_dir, shuffle_partitions
+from linkrank.session import checkpoint_dir
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -116,15 +116,13 @@ def hub_sources(edges: DataFrame, n: int = 20) -> DataFrame:
 def _linked_to_least(pairs: DataFrame) -> DataFrame:
     """``pairs`` with ``m``, the least of ``u`` and its neighbours.
 
-    A node may have most pairs of the graph.  Its neighbours are therefore
-    dealt over as many parts as there are shuffle partitions; parts agree on
-    the least id among themselves, and only then meet the pairs again.
+    A node may have most pairs of the graph.  The changed key makes Spark
+    shuffle the aggregated side anew, and a join of two freshly shuffled
+    sides is one whose large partitions adaptive execution splits.
     """
-    part = F.pmod(F.xxhash64("v"), F.lit(shuffle_partitions(pairs.sparkSession))).alias("part")
-    parted = pairs.select("u", "v", part)
-    parts = parted.groupBy("u", "part").agg(F.min("v").alias("m"))
-    least = parts.groupBy("u").agg(F.least(F.min("m"), F.col("u")).alias("m"))
-    return parted.join(parts.select("u", "part").join(least, "u"), ["u", "part"]).select("u", "v", "m")
+    flipped = F.bitwise_not("u").alias("flipped")
+    least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).select(flipped, "m")
+    return pairs.select(flipped, "v").join(least, "flipped").select(F.bitwise_not("flipped").alias("u"), "v", "m")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -134,14 +132,14 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _round(pairs: DataFrame) -> DataFrame:
     """One large-star and one small-star step over pairs with ``v < u``."""
     large = _linked_to_least(_both_ways(pairs)).where(F.col("v") > F.col("u"))
-    down = large.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    down = large.select(F.col("v").alias("u"), F.col("m").alias("v"))
     small = _linked_to_least(down)
     moved = small.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("p"))
     return moved.select("p.*").where(F.col("u") != F.col("v")).distinct()
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links`` (columns ``u, v``).
+    """``node, component`` for every node of ``links`` (long columns ``u, v``).
 
     ``component`` is the least id that links lead to.  Null ends and links
     of a node to itself are left out, and so are nodes without other links.
