@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.columns import let, word_count
+from linkrank.llm.linking import small
 from linkrank.session import checkpoint_dir
 
 GROUP = 64
@@ -123,6 +124,8 @@ def mix(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     plan = targets.alias("t").join(counts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
     plan = plan.select("t.*", F.coalesce("n", F.lit(0)).alias("n"), (F.col("target") / F.greatest("source_size", F.lit(1))).alias("rate"))
     left = plan.agg(F.max("n")).first()[0] or 0
+    # One row per source: sent to the documents, so that those of a large source need not meet in one task.
+    plan = small(plan)
 
     def by_source(rows: DataFrame, *wanted) -> DataFrame:
         return rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source"))).select("r.*", *wanted)
