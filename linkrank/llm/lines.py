@@ -1,9 +1,11 @@
 """Keep one occurrence of lines that repeat, exactly or with small edits.
 
-Lines are normalised (A-Z lower-cased, white space joined) and get a SimHash:
-similar lines differ in few of its bits.  The bits are cut into blocks, and
-lines that agree on a whole block are compared by edit similarity over their
-words.  Similar lines form groups, of which the first occurrence stays.
+Lines are normalised (A-Z lower-cased, white space joined) and compared by
+edit similarity over their words.  Two lines meet if they share one of their
+rarest word pairs; each line has so many of these that the edits between
+similar lines can't break them all (after Xiao et al., "Ed-Join: an efficient
+algorithm for similarity joins with edit distance constraints", PVLDB 2008).
+Similar lines form groups, of which the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,56 +21,104 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from linkrank.llm.linking import linked_groups, small
-from linkrank.llm.words import Words, combine, distinct, mix, slices
+from linkrank.llm.words import combine, mix, runs, slices
 from linkrank.session import stored
 
-HASHES = 3
-SKETCH = [f"s{k}" for k in range(HASHES)]
-# Lines whose words are 80% alike differ in about a fifth of the SimHash, unrelated ones in half.
-MOST_BITS = 64 * HASHES // 3
+SKETCH = [f"s{k}" for k in range(3)]
+# Documents whose words are counted to tell common ones, and how many common ones are told apart.
+SAMPLE = 8192
+COMMON = 100_000
 # Rows of the edit table that are worked on together.
 ROWS = 4096
 
 
-def simhash(part: Words, codes: np.ndarray) -> np.ndarray:
-    """``HASHES * 64`` bits per line: what most of its distinct words have set in each place.
+def run_width(share: float) -> int:
+    """Words in a key: pairs are rarer, but of lines less alike too few pairs survive."""
+    return 2 if share >= 0.8 else 1
 
-    Repeats don't count, or every line of a table would look like its column
-    marks.  Where as many words have a bit as lack it, the least word code decides.
+
+def common_runs(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the commonest word runs in a sample of documents, and a level from 1 to 255 for each.
+
+    They only order the keys: what the sample misses costs time, not results.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0), lower=True):
+                found, times = np.unique(runs(part.codes(), width), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["run", "times"])
+
+    every = max(1, docs.count() // SAMPLE)
+    counts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(run, "run long, times long")
+    rows = counts.groupBy("run").agg(F.sum("times").alias("times")).where("times > 1").orderBy(F.desc("times"), "run").limit(COMMON).collect()
+    found = np.array([r.run for r in rows], np.int64).view(np.uint64)
+    level = np.minimum(8 * np.log2([r.times for r in rows]), 255).astype(np.uint64)
+    order = np.argsort(found)
+    return found[order], level[order]
+
+
+def line_keys(codes: np.ndarray, begin: np.ndarray, share: float, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``line, key`` for the rarest word runs of each line, ordered by line.
+
+    An edit breaks at most the runs over one word.  A line gets its runs from
+    the rarest on until more edits are needed to break them all than lie
+    between similar lines.  Of two similar lines, the one whose runs end
+    earlier in the common order thus has a run that the other has too.
     """
-    line_bits = np.uint64(max(int(part.last - part.first), 1).bit_length())
-    pairs = distinct(part.owner().astype(np.uint64) << (np.uint64(64) - line_bits) | codes >> line_bits)
-    line = (pairs >> (np.uint64(64) - line_bits)).astype(np.int64)
-    codes = pairs << line_bits
-    first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[: len(line)])
-    bits = np.zeros((part.last - part.first, HASHES * 64), np.uint8)
-    if not len(first):
-        return bits
-    size = np.diff(np.append(first, len(line)))
-    # A 64-bit sum counts several bits at once, each in a lane wide enough for the longest line.
-    lane = np.uint16 if size.max() < 1 << 16 else np.uint32
-    width = 8 * np.dtype(lane).itemsize
-    ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
-    lanes = lambda sums: sums.view(lane).reshape(len(first), -1)
-    size = size.astype(lane)[:, None]
-    found = np.zeros((len(first), HASHES, 64 // width, width), np.uint8)
-    for k in range(HASHES):
-        code = mix(codes ^ np.uint64(0x9E3779B97F4A7C15 * (k + 1) % 2**64))
-        least = np.minimum.reduceat(code, first)
-        for shift in map(np.uint64, range(width)):
-            tie = lanes(least >> shift & ones)
-            found[:, k, :, shift] = lanes(np.add.reduceat(code >> shift & ones, first)) > (size - tie) // 2
-    bits[line[first]] = found.reshape(len(first), -1)
-    return bits
-
-
-def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, code, n_words, s0, s1, s2``: one row per line with a word.
+    width, size = run_width(share), np.diff(begin)
+    most = ((1 - share) * np.floor(size / share + 1e-9) + 1e-9).astype(np.int64)
+    line, key = np.repeat(np.arange(len(size)), size), runs(codes, width)
+    at = np.flatnonzero((line[: len(key)] == line[width - 1 :][: len(key)]) & (most[line[: len(key)]] > 0))
+    line, key = line[at], key[at]
+    # The level comes first, so a key's number is also its place in the order.
+    level = np.zeros(len(key), np.uint64)
+    if len(common[0]):
+        place = np.minimum(np.searchsorted(common[0], key), len(common[0]) - 1)
+        level = np.where(common[0][place] == key, common[1][place], level)
+    key = level << np.uint64(56) | key >> np.uint64(8)
+    order = np.lexsort((key, line))
+    count = np.bincount(line, minlength=len(size))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(count) - count, count)
+    take = np.minimum(most + 1, count)
+    rows = np.arange(len(line))
+    while len(rows):
+        chosen = rows[rank[rows] < take[line[rows]]]
+        first = np.flatnonzero(np.append(True, (np.diff(at[chosen]) != 1) | (np.diff(line[chosen]) != 0)))
+        length = np.diff(np.append(first, len(chosen)))
+        edits = np.bincount(line[chosen[first]], -(-length // width), len(size)).astype(np.int64)
+        # One more run needs one more edit at most.
+        lack = np.where(take < count, most + 1 - edits, 0)
+        rows = rows[lack[line[rows]] > 0]
+        open_ = np.unique(line[rows])
+        take[open_] = np.minimum(take[open_] + lack[open_], count[open_])
+    order = order[rank[order] < take[line[order]]]
+    line, key = line[order], key[order]
+    fresh = np.append(True, (np.diff(line) != 0) | (key[1:] != key[:-1]))[: len(line)]
+    return line[fresh], key[fresh]
+
+
+def parity(codes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """192 bits per line, as three numbers; each word in only one of two lines changes one bit at most."""
+    code = mix(codes ^ np.uint64(0x5BD1E995))
+    bit, place = np.uint64(1) << (code & np.uint64(63)), (code >> np.uint64(6)) % np.uint64(len(SKETCH))
+    out = np.zeros((len(begin) - 1, len(SKETCH)), np.uint64)
+    full = np.flatnonzero(np.diff(begin))
+    if len(full):
+        for k in range(len(SKETCH)):
+            out[full, k] = np.bitwise_xor.reduceat(np.where(place == k, bit, np.uint64(0)), begin[full])
+    return out.view(np.int64)
+
+
+def line_table(docs: DataFrame, share: float) -> DataFrame:
+    """``doc_id, line, code, n_words, s0, s1, s2, keys``: one row per line with a word.
 
     ``code`` is equal for equal normalised lines; ``s0`` and so on hold the
-    line's SimHash.
+    parity of the line's words, ``keys`` its rarest word runs.
     """
     names = ["doc_id", "line", "code", "n_words", *SKETCH]
+    common = common_runs(docs, run_width(share))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,35 +132,24 @@ def line_table(docs: DataFrame) -> DataFrame:
                 place = np.arange(len(codes)) - part.begin[part.owner()]
                 total = np.concatenate([[np.uint64(0)], np.cumsum(combine(codes, place.astype(np.uint64)), dtype=np.uint64)])
                 code = mix(total[part.begin[1:]] - total[part.begin[:-1]]).view(np.int64)
-                bits = simhash(part, codes)
                 full = size > 0
                 where = np.arange(part.first, part.last)[full]
-                whole = np.packbits(bits, axis=1).view(np.int64)[full]
+                bits = parity(codes, part.begin)[full]
+                owner, key = line_keys(codes, part.begin, share, common)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size))[full])])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[text[where]]),
                         pa.array(number[where]),
                         pa.array(code[full]),
                         pa.array(size[full]),
-                        *[pa.array(np.ascontiguousarray(whole[:, k])) for k in range(HASHES)],
+                        *[pa.array(np.ascontiguousarray(bits[:, k])) for k in range(len(SKETCH))],
+                        pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(key.view(np.int64))),
                     ],
-                    names,
+                    [*names, "keys"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
-
-
-def block_keys(block: int) -> Column:
-    """The SimHash cut into blocks of ``block`` bits, each followed by its number."""
-
-    def bits(at: int) -> Column:
-        word, shift = divmod(at, 64)
-        found = F.shiftrightunsigned(SKETCH[word], shift)
-        if shift + block > 64:
-            found = found.bitwiseOR(F.shiftleft(SKETCH[word + 1], 64 - shift))
-        return found.bitwiseAND(F.lit((1 << block) - 1))
-
-    return F.array(*[bits(b * block) * 64 + b for b in range(64 * HASHES // block)])
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names) + ", keys array<long>")
 
 
 def edit_distance(x: Sequence[int], y: Sequence[int]) -> int:
@@ -173,13 +212,10 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
     Of similar lines the one in the document with the least id stays, and
     there the first.  Lines without a word are never dropped.  Two lines are
     similar when they are equal after normalisation, or when their word edit
-    similarity is at least ``share`` and they agree on a block of the
-    SimHash.  Blocks widen with the logarithm of the number of documents, so
-    that chance agreement stays rare.
+    similarity is at least ``share``; all such pairs are found.
     """
-    block = max(24, docs.count().bit_length() + 8)
     facts = ["n_words", *SKETCH]
-    table = stored(line_table(docs), "lines")
+    table = stored(line_table(docs, share), "lines")
     classes = stored(
         table.groupBy("code").agg(
             F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in facts]
@@ -190,7 +226,9 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
     def near(a: str, b: str) -> Column:
         n, m = F.col(f"{a}.n_words"), F.col(f"{b}.n_words")
         flipped = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
-        return (F.least(n, m) >= share * F.greatest(n, m)) & (flipped <= MOST_BITS)
+        # An edit changes two words at most, one if it changes the length.
+        edits, apart = F.floor((1 - share) * F.greatest(n, m) + 1e-9), F.abs(n - m)
+        return (apart <= edits) & (flipped <= 2 * edits - apart)
 
     def verify(pairs: DataFrame) -> DataFrame:
         # Only documents with the first occurrence of a candidate are split again.
@@ -203,8 +241,10 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
         return _verified(pairs, bodies.dropDuplicates(["code"]), share)
 
     items = classes.withColumnRenamed("code", "id")
-    # A line so short that no edit leaves it similar has no keys.
-    keys = items.where(F.col("n_words") * (1 - share) + 1e-9 >= 1).select("id", block_keys(block).alias("keys"))
+    # Equal lines have equal keys, of which the first occurrence's are enough.
+    again = classes.where("times > 1").select("code", "first")
+    once = table.select("doc_id", "line", "code", "keys").where("size(keys) > 0").join(small(again), "code", "left")
+    keys = once.where(F.col("first").isNull() | (F.struct("doc_id", "line") == F.col("first"))).select(F.col("code").alias("id"), "keys")
     groups = linked_groups(items.select("id", *facts), keys, near, verify)
     # Lines that occur once and resemble no other stay, and need no look at their group.
     labelled = classes.join(groups.withColumnRenamed("id", "code"), "code", "left").where("times > 1 OR component IS NOT NULL").select(

@@ -61,6 +61,24 @@ def test_one_of_similar_lines_stays(spark):
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_edited_lines_match_brute_force(spark):
+    pick = random.Random(11)
+    texts = []
+    for size in (5, 8, 12, 21, 40, 61) * 6:
+        base = [f"w{pick.randrange(3000)}" if pick.random() < 0.7 else f"c{pick.randrange(5)}" for _ in range(size)]
+        texts.append(base)
+        for part in (0.05, 0.1, 0.15, 0.2):
+            copy = list(base)
+            for at in pick.sample(range(size), int(part * size + 1e-9)):
+                copy[at] = pick.choice([f"n{pick.randrange(9000)}", f"{copy[at]} n{pick.randrange(9000)}", ""])
+            texts.append(" ".join(copy).split())
+    pick.shuffle(texts)
+    alike = [(i, j) for i, x in enumerate(texts) for j, y in enumerate(texts[:i]) if lines.edit_similar(x, y, 0.8)]
+    root = components(range(len(texts)), alike)
+    docs = spark.createDataFrame([(i, " ".join(t), "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in lines.repeated_lines(docs).collect()} == {i for i in root if root[i] != i}
+
+
 def test_word_edit_similarity():
     x = np.arange(20)
     assert lines.edit_similar(x, np.delete(x, [3, 9]), 0.8) and not lines.edit_similar(x, x[::-1], 0.8)
