@@ -1,11 +1,9 @@
-"""Near-duplicate vectors through navigable small-world graphs.
+"""Near-duplicate vectors by exact comparison of shards.
 
-The vectors of a label are dealt into shards that fit a task, and each shard
-gets a layered graph (Malkov and Yashunin, "Efficient and robust approximate
-nearest neighbor search using Hierarchical Navigable Small World graphs").
-The vectors of every shard search every shard of their label.  A task audits
-its search against brute force on some of its queries and widens the beam
-until nearly all links are found.
+The vectors of a label are dealt into shards that fit a task, and every pair
+of shards of a label is compared completely, block by block.  At this size a
+product of matrices is cheaper than building and searching a neighbour
+graph, and it misses no link.
 """
 
 from __future__ import annotations
@@ -21,151 +19,14 @@ from linkrank.operators.graph import component_labels
 from linkrank.session import stored
 
 SHARD = 8192
-LINKS = 12
+# Vectors compared with a whole shard at once.
 CHUNK = 256
-AUDIT = 100
-RECALL = 0.98
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def beam_search(data: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> np.ndarray:
-    """The ``beam`` nodes found nearest to each query, -1 where there are fewer.
-
-    ``graph`` holds each node's neighbours, -1 for none; ``start`` has one
-    node or more per query.  All queries take a step together: each expands
-    its nearest node that isn't expanded yet.
-    """
-    rows = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(data) + 1), bool)
-    seen[:, -1] = True
-    nodes = np.full((len(queries), beam), -1)
-    nearness = np.full((len(queries), beam), -np.inf, np.float32)
-    open_ = np.zeros((len(queries), beam), bool)
-    new = start
-    while True:
-        new = np.where(seen[rows[:, None], new], -1, new)
-        seen[rows[:, None], new] = True
-        near = np.einsum("qmd,qd->qm", data[new], queries)
-        near[new < 0] = -np.inf
-        every, value, unread = np.hstack([nodes, new]), np.hstack([nearness, near]), np.hstack([open_, new >= 0])
-        best = np.argsort(-value, axis=1, kind="stable")[:, :beam]
-        nodes, nearness, open_ = (np.take_along_axis(x, best, 1) for x in (every, value, unread))
-        going = open_.any(1)
-        if not going.any():
-            return nodes
-        pick = np.argmax(open_, axis=1)
-        new = np.where(going[:, None], graph[nodes[rows, pick]], -1)
-        open_[rows, pick] = False
-
-
-def choose(data: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Up to ``LINKS`` neighbours per node: near ones, but none nearer to a chosen one than to the node."""
-    near = np.einsum("qmd,qd->qm", data[candidates], data[of])
-    near[(candidates < 0) | (candidates == of[:, None])] = -np.inf
-    order = np.argsort(-near, axis=1, kind="stable")
-    candidates, near = np.take_along_axis(candidates, order, 1), np.take_along_axis(near, order, 1)
-    between = np.einsum("qmd,qnd->qmn", data[candidates], data[candidates])
-    kept = np.zeros(candidates.shape, bool)
-    for i in range(candidates.shape[1]):
-        hidden = (np.where(kept, between[:, i], -np.inf) > near[:, i, None]).any(1)
-        again = (kept & (candidates == candidates[:, i, None])).any(1)
-        kept[:, i] = (near[:, i] > -np.inf) & ~again & (~hidden) & (kept.sum(1) < LINKS)
-    out = np.full((len(of), LINKS), -1)
-    row, column = np.nonzero(kept)
-    out[row, (np.cumsum(kept, axis=1) - 1)[row, column]] = candidates[row, column]
-    return out
-
-
-class LayeredGraph:
-    """Graphs over all vectors and over ever smaller samples of them."""
-
-    def __init__(self, data: np.ndarray, beam: int = 24):
-        self.data = np.ascontiguousarray(data, np.float32)
-        n = len(data)
-        # Positions are hashes of ids, so the first ones are a random sample.
-        self.sizes = [n]
-        while self.sizes[-1] > 64:
-            self.sizes.append(self.sizes[-1] // LINKS)
-        self.graphs = [np.full((size + 1, LINKS), -1) for size in self.sizes]
-        done = 0
-        while done < n:
-            batch = np.arange(done, min(n, done + max(16, min(CHUNK, done))))
-            start = np.zeros((len(batch), 1), np.int64) if done else np.full((len(batch), 1), -1)
-            for graph, size in zip(self.graphs[::-1], self.sizes[::-1]):
-                found = beam_search(self.data[:size], graph, self.data[batch], np.where(start < size, start, -1), beam)
-                here = batch < size
-                if here.any():
-                    # Vectors that come in together may be neighbours too.
-                    peers = np.broadcast_to(batch[here], (here.sum(), here.sum()))
-                    self._link(graph, batch[here], np.hstack([found[here], peers]))
-                start = found[:, :4]
-            done = batch[-1] + 1
-
-    def _link(self, graph: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> None:
-        if candidates.shape[1] > 48:
-            near = np.einsum("qmd,qd->qm", self.data[candidates], self.data[nodes])
-            near[candidates < 0] = -np.inf
-            candidates = np.take_along_axis(candidates, np.argpartition(-near, 47, axis=1)[:, :48], 1)
-        graph[nodes] = choose(self.data, nodes, candidates)
-        # Each new link also leads back; nodes with too many links choose again.
-        to, source = graph[nodes].ravel(), np.repeat(nodes, LINKS)
-        source, to = source[to >= 0], to[to >= 0]
-        order = np.argsort(to, kind="stable")
-        to, source = to[order], source[order]
-        first = np.flatnonzero(np.append(True, to[1:] != to[:-1])[: len(to)])
-        rank = np.arange(len(to)) - np.repeat(first, np.diff(np.append(first, len(to))))
-        back = np.full((len(first), 36), -1)
-        fits = rank < 36
-        back[np.searchsorted(to[first], to[fits]), rank[fits]] = source[fits]
-        graph[to[first]] = choose(self.data, to[first], np.hstack([graph[to[first]], back]))
-
-    def search(self, queries: np.ndarray, beam: int, own: np.ndarray | None = None) -> np.ndarray:
-        start = np.zeros((len(queries), 1), np.int64)
-        for level in range(len(self.sizes) - 1, 0, -1):
-            start = beam_search(self.data[: self.sizes[level]], self.graphs[level], queries, start, 8)[:, :4]
-        if own is not None:
-            start = np.hstack([start, own[:, None]])
-        return beam_search(self.data, self.graphs[0], queries, start, beam)
-
-
-def _nearest_links(index: LayeredGraph, exact: np.ndarray, queries: np.ndarray, same: bool, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, node)`` for the nodes of each query's beam with cosine ``least`` or more."""
-    found = []
-    for at in range(0, len(queries), CHUNK):
-        part = queries[at : at + CHUNK]
-        own = np.arange(at, at + len(part)) if same else None
-        nodes = index.search(part.astype(np.float32), min(beam, len(exact)), own)
-        row, column = np.nonzero(nodes >= 0)
-        node = nodes[row, column]
-        close = np.einsum("id,id->i", part[row], exact[node]) >= least
-        found.append((row[close] + at, node[close]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _complete(data: np.ndarray, queries: np.ndarray, row: np.ndarray, node: np.ndarray, same: bool, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All links within the groups that the given links form.
-
-    A group may have more members than a beam holds; each is a small block
-    of the shard, so its members are compared directly.
-    """
-    shift = 0 if same else len(queries)
-    group = groups_of(len(data) + shift, row, node + shift)
-    order = np.argsort(group, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
-    rows, nodes = [row[:0]], [node[:0]]
-    for members in np.split(order, first[1:]):
-        if len(members) > 1:
-            left, right = (members, members) if same else (members[members < shift], members[members >= shift] - shift)
-            for part in np.array_split(left, len(left) // 1024 + 1):
-                r, c = np.nonzero(queries[part] @ data[right].T >= least)
-                rows.append(part[r])
-                nodes.append(right[c])
-    return np.concatenate(rows), np.concatenate(nodes)
-
-
 def groups_of(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The least position each position is linked with, over any number of links ``a - b``."""
     label = np.arange(size)
@@ -180,10 +41,31 @@ def groups_of(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def links_between(data: np.ndarray, queries: np.ndarray, weight: np.ndarray, same: bool, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """How much weight each vector is linked with, and the least position in its group.
+
+    Positions are those of the queries, followed by those of ``data`` unless
+    both are the same vectors.
+    """
+    shift = 0 if same else len(queries)
+    size = shift + len(data)
+    count, group = np.zeros(size), np.arange(size)
+    for at in range(0, len(queries), CHUNK):
+        close = queries[at : at + CHUNK] @ data.T >= least
+        if same:
+            close[np.arange(len(close)), at + np.arange(len(close))] = False
+        row, node = np.nonzero(close)
+        if len(row):
+            row, node = row + at, node + shift
+            count += np.bincount(row, weight[node], size)
+            if not same:
+                count += np.bincount(node, weight[row], size)
+            group = groups_of(size, np.concatenate([row, np.arange(size)]), np.concatenate([node, group]))
+    return count.astype(np.int64), group
+
+
 def _shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row that holds all vectors of a shard, in random order."""
-    order = np.random.default_rng(0).permutation(np.argsort(rows["id"].to_numpy()))
-    rows = rows.iloc[order]
+    """One row that holds all vectors of a shard."""
     data = unit(np.stack(rows["embedding"]).astype(np.float64))
     packed = {"ids": rows["id"].to_numpy(np.int64), "copies": rows["copies"].to_numpy(np.int64), "data": data}
     return pd.DataFrame([{c: rows[c].iloc[0] for c in ("label", "size", "shard")} | {k: v.tobytes() for k, v in packed.items()}])
@@ -200,28 +82,9 @@ def _searched(least: float):
                 np.frombuffer(getattr(pair, f"data_{side}"), np.float64).reshape(-1, pair.size_x),
             )
             (ids, copies, data), (others, other_copies, queries) = read("x"), read("y")
-            same, beam, index = pair.shard_x == pair.shard_y, 24, LayeredGraph(data)
-            audit = np.unique(np.linspace(0, len(queries) - 1, AUDIT).astype(int))
-            truth = queries[audit] @ data.T >= least
-            while True:
-                row, node = _complete(data, queries, *_nearest_links(index, data, queries, same, least, beam), same, least)
-                place = np.minimum(np.searchsorted(audit, row), len(audit) - 1)
-                hit = audit[place] == row
-                if same:
-                    truth[np.arange(len(audit)), audit] = False
-                    hit &= row != node
-                if truth[place[hit], node[hit]].sum() >= RECALL * truth.sum() or beam >= len(data):
-                    break
-                beam *= 2
-            if same:
-                row, node = row[row != node], node[row != node]
-                every, weight = ids, copies
-            else:
-                every, weight = np.concatenate([others, ids]), np.concatenate([other_copies, copies])
-                node = node + len(others)
-                row, node = np.concatenate([row, node]), np.concatenate([node, row])
-            count = np.bincount(row, weight[node], len(every)).astype(np.int64)
-            group = groups_of(len(every), row, node)
+            same = pair.shard_x == pair.shard_y
+            every, weight = (ids, copies) if same else (np.concatenate([others, ids]), np.concatenate([other_copies, copies]))
+            count, group = links_between(data, queries, weight, same, least)
             least_id = np.full(len(every), np.iinfo(np.int64).max)
             np.minimum.at(least_id, group, every)
             yield pd.DataFrame({"id": every, "n_links": count, "peer": least_id[group]})

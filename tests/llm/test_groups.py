@@ -117,5 +117,15 @@ def test_vector_groups_match_brute_force(spark, monkeypatch):
     root = components(range(len(rows)), [(int(a), int(b)) for a, b in zip(*np.nonzero(close))])
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_duplicates(frame).collect()}
     want = {i: (int(close[i].sum()), root[i], root[i] == i) for i in root} | {i: (0, i, True) for i, _, _ in odd}
-    assert sum(got[i] == want[i] for i in want) >= 0.97 * len(want) and all(got[i] == want[i] for i, _, _ in odd)
+    assert got == want
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_rare_vector_links_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 2000)
+    make = np.random.default_rng(4)
+    data = make.normal(size=(6000, 128))
+    data[3000:3300] = data[:300] + make.normal(size=(300, 128)) * 0.02
+    frame = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in vectors.near_duplicates(frame).where("n_links > 0").collect()}
+    assert got == {i + far: i for i in range(300) for far in (0, 3000)}
