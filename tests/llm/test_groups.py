@@ -129,3 +129,8 @@ def test_rare_vector_links_are_all_found(spark, monkeypatch):
     frame = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(data)], "vec_id long, embedding array<double>, label int")
     got = {r.vec_id: r.component_id for r in vectors.near_duplicates(frame).where("n_links > 0").collect()}
     assert got == {i + far: i for i in range(300) for far in (0, 3000)}
+
+
+def test_short_lines_meet_longer_ones(spark):
+    docs = spark.createDataFrame([(0, "one two three four", "x", "y"), (1, "one two three four five", "x", "y")], SCHEMA)
+    assert [(r.doc_id, r.lines) for r in lines.repeated_lines(docs).collect()] == [(1, [0])]
