@@ -1,11 +1,10 @@
 """Remove long passages that occur earlier in the corpus.
 
 A suffix is the text from some word on; only its first ``length`` words
-matter here.  Suffixes are cut into groups by ranges of their leading words.
-The bounds of the ranges are drawn from the data, so a common beginning is
-told apart by more words and every group fits a task.  Sorting a group puts
-it in the order of its suffix tree's leaves: suffixes below one node of depth
-``length`` are neighbours, and the first of them is the earliest occurrence.
+matter here.  They become two hashes, one of each half.  Suffixes are cut into
+groups by ranges of these hashes, with bounds drawn from the data, so that
+every group fits a task.  Sorting a group makes equal suffixes neighbours, and
+the first of them is the earliest occurrence.
 
 Most suffixes are unique, and sending them all would cost several times the
 corpus.  A first pass therefore compares sampled word groups (anchors),
