@@ -45,9 +45,9 @@ class Layout:
         With keyed links, replace node names by 64-bit ids from a node
         dictionary for the whole loop, and restore names in the result.
         Joins, sorts and shuffles then handle fixed-width keys, and the
-        cached links take far less memory than two strings per edge.  Not
-        worth it where links aren't cached, as every iteration would encode
-        them again.
+        cached links take less memory, which pays where names are long and
+        iterations many: replacing the names first takes longer than the
+        whole ranking of a graph with short names.
     split_heavy_sources, min_heavy_degree
         The edges of a source whose out-degree exceeds both
         ``min_heavy_degree`` and the average number of edges per partition
@@ -65,7 +65,7 @@ class Layout:
     cache_ranks: bool = False
     cache_contributions: bool = False
     checkpoint_every: int = 5
-    integer_ids: bool = True
+    integer_ids: bool = False
     split_heavy_sources: bool = True
     min_heavy_degree: int = 10_000
 

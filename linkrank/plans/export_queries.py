@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import export as X
 from linkrank.operators.tables import top_n, total_order, with_position
-from linkrank.session import scratch_path
+from linkrank.operators.typed import EXPORT_TYPES, typed_rows
+from linkrank.session import scratch_path, stored
 from linkrank.sources.csv import read_csv, write_csv, write_csv_partitioned
 from linkrank.sources.tables import read_table
 
@@ -75,6 +76,16 @@ def export_timestamp_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts
 
 
+def export_typed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distinct export rows in a typed table; rows with cells that don't convert go to a quarantine table."""
+    rows = stored(X.dedup_rows(device_export(spark, sf_dir)), "export-rows")
+    typed, rejected = typed_rows(rows, EXPORT_TYPES)
+    path = scratch_path(spark, "export-rejected")
+    rejected.write.parquet(path)
+    log.info("rejected rows written to %s", path)
+    return stored(typed, "export-typed")
+
+
 def export_top_n_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three latest distinct readings per normalised country code."""
     return X.top_per_country(device_export(spark, sf_dir), 3)

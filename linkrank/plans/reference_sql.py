@@ -297,6 +297,37 @@ TEXT_SCAN_SQL = f"SELECT {_strip_cr('value')} AS value FROM web_lines"
 TEXT_SCAN_GLOB_SQL = f"SELECT {_strip_cr('value')} AS value FROM wiki_lines WHERE file_name LIKE 'link%'"
 
 
+WEB_LATER_EDGES_SQL = WEB_EDGES_SQL.replace("FROM web_lines", "FROM web_lines_later")
+
+WEB_DUMP_CHANGES_SQL = f"""WITH a AS (SELECT DISTINCT src, dst FROM ({WEB_EDGES_SQL})),
+ b AS (SELECT DISTINCT src, dst FROM ({WEB_LATER_EDGES_SQL}))
+SELECT *, 'removed' AS change FROM (FROM a EXCEPT FROM b) UNION ALL SELECT *, 'added' FROM (FROM b EXCEPT FROM a)"""
+
+PAGERANK_TOP_MOVERS_SQL = f"""SELECT node, a.rank AS rank_before, b.rank AS rank_after, b.rank - a.rank AS delta
+FROM ({WEB_RANKS_SQL}) a JOIN ({ranks_sql(WEB_LATER_EDGES_SQL, 15)}) b USING (node) ORDER BY abs(delta) DESC, node LIMIT 100"""
+
+
+def _number(column: str, kind: str) -> str:
+    fraction = r"(\.[0-9]+)?" if kind == "DOUBLE" else ""
+    text = f"trim({column})"
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+{fraction}') THEN try_cast({text} AS {kind}) END"
+
+
+# Typed value of each column to convert; the name in the typed table comes first.
+_TYPED = {
+    "reading_id": ("reading_id", _number("reading_id", "BIGINT")),
+    "device_id": ("device_id", _number("device_id", "BIGINT")),
+    **{c: (c, _number(c, "DOUBLE")) for c in ("latitude", "longitude", "temp")},
+    **{c: (c, _number(c, "INTEGER")) for c in ("humidity", "battery_level", "co2_level")},
+    "timestamp": ("event_time", _EVENT_TIME),
+}
+EXPORT_TYPED_LOAD_SQL = (
+    "SELECT " + ", ".join(f"{_TYPED[c][1]} AS {_TYPED[c][0]}" if c in _TYPED else c for c in _EXPORT_COLUMNS.split(", "))
+    + " FROM (SELECT DISTINCT * FROM device_export) WHERE "
+    + " AND ".join(f"(coalesce(trim({c}), '') = '' OR {sql} IS NOT NULL)" for c, (_, sql) in _TYPED.items())
+)
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> DuckDB statement returning the same rows."""
     web_text_ranks = WEB_TEXT_RANKS_SQL
@@ -377,4 +408,7 @@ def oracle_statements() -> dict[str, str]:
         "wiki_pagerank_stream_refresh": WIKI_RANKS_SQL,
         "export_stream_hourly_counts": EXPORT_STREAM_HOURLY_SQL,
         "export_stream_dedup": EXPORT_DEDUP_SQL,
+        "web_dump_changes": WEB_DUMP_CHANGES_SQL,
+        "pagerank_top_movers": PAGERANK_TOP_MOVERS_SQL,
+        "export_typed_load": EXPORT_TYPED_LOAD_SQL,
     }

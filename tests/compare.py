@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("web_lines", "wiki_lines", "device_export")
+TABLES = ("web_lines", "web_lines_later", "wiki_lines", "device_export")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

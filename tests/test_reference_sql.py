@@ -4,6 +4,7 @@ import pytest
 
 from linkrank.plans import export_queries as xq
 from linkrank.plans import graph_queries as gq
+from linkrank.plans import structure_queries as sq
 from linkrank.plans.reference_sql import oracle_statements
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
@@ -59,6 +60,9 @@ QUERIES = {
     "export_partitioned_write": xq.export_partitioned_write,
     "export_hourly_counts": xq.export_hourly_counts,
     "export_device_summary": xq.export_device_summary,
+    "export_typed_load": xq.export_typed_load,
+    "web_dump_changes": sq.web_dump_changes,
+    "pagerank_top_movers": sq.pagerank_top_movers,
 }
 
 
