@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ BLOCK = 1 << 20
 # A symbol must replace this many pairs to be worth its rule.
 LEAST = 4
 # Rounds end when they shorten a block by less than this share.
-WORTHWHILE = 0.03
+WORTHWHILE = 0.08
 # Symbols from here on stand for pairs; lower ones are token ids.
 FIRST_RULE = 1 << 24
 BUCKETS = 21
@@ -48,6 +49,14 @@ BLOCK_SCHEMA = (
 )
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts with the tokenizers library, each distinct piece of text once.
 
@@ -64,7 +73,7 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.flat, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def pieces(self, text: str) -> list[str] | None:
@@ -79,23 +88,21 @@ class PieceEncoder:
         split = [self.pieces(t) for t in texts]
         if len(self.number) > KNOWN_PIECES:
             self.forget()
-        new = list(set().union(*[p for p in split if p is not None]) - self.number.keys())
-        if new:
+        known, count = len(self.number), [len(p or ()) for p in split]
+        which = np.fromiter(map(self.number.__getitem__, chain.from_iterable(filter(None, split))), np.int64, sum(count))
+        if len(self.number) > known:
+            new = list(islice(self.number, known, None))
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            owner = np.array(found.word_ids, np.float64).astype(np.int64) if len(found.ids) else np.zeros(0, np.int64)
-            self.number.update(zip(new, range(len(self.size), len(self.size) + len(new))))
+            owner = np.array(found.word_ids, np.float64).astype(np.int64)
             self.flat = np.concatenate([self.flat, np.array(found.ids, np.uint32)])
             self.size = np.concatenate([self.size, np.bincount(owner, minlength=len(new))])
-        first = np.cumsum(self.size) - self.size
-        out = []
-        for text, pieces in zip(texts, split):
-            if pieces is None:
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
-                continue
-            which = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
-            n = self.size[which]
-            out.append(self.flat[np.repeat(first[which] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        return out
+        size = self.size[which]
+        end = np.cumsum(size)
+        shift = (np.cumsum(self.size) - self.size)[which] - end + size
+        ids = self.flat[np.repeat(shift, size) + np.arange(len(shift) and end[-1])]
+        cut = np.append(0, end)[np.cumsum([0, *count])]
+        whole = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return [whole(t) if p is None else ids[a:b] for t, p, a, b in zip(texts, split, cut, cut[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -152,7 +159,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
             spans.append(span)
             symbols[at], width[at] = FIRST_RULE + known + which, both
-            symbols, width = np.delete(symbols, at + 1), np.delete(width, at + 1)
+            stay = np.ones(len(symbols), bool)
+            stay[at + 1] = False
+            symbols, width = symbols[stay], width[stay]
             known += len(found)
         done.append(symbols)
     return np.concatenate(done), np.concatenate(rules), np.concatenate(spans)
@@ -239,10 +248,10 @@ BLOCK_TYPES = pa.schema(
 
 def _placed(blocks: DataFrame) -> DataFrame:
     """``blocks`` with ``start`` counted from the first document of all."""
-    # One row for each partition that wrote the files.
+    # One row for each partition that wrote the files: few enough to be sent to every task.
     ends = blocks.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    return blocks.join(ends.select("part", before.alias("before")), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return blocks.join(F.broadcast(ends.select("part", before.alias("before"))), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
