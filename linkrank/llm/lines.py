@@ -2,7 +2,7 @@
 
 Lines are normalised (A-Z lower-cased, white space joined) and compared by
 edit similarity over their words.  Two lines meet if they share one of their
-rarest word pairs; each line has so many of these that the edits between
+rarest runs of two or three words; each line has so many of these that the edits between
 similar lines can't break them all (after Xiao et al., "Ed-Join: an efficient
 algorithm for similarity joins with edit distance constraints", PVLDB 2008).
 Similar lines form groups, of which the first occurrence stays.
@@ -28,16 +28,25 @@ SKETCH = [f"s{k}" for k in range(3)]
 # Documents whose words are counted to tell common ones, and how many common ones are told apart.
 SAMPLE = 8192
 COMMON = 100_000
+# Lines of so many words have enough runs of three words that no allowed edits break them all.
+LONG_LINE = 24
 # Rows of the edit table that are worked on together.
 ROWS = 4096
 
 
-def run_width(share: float) -> int:
-    """Words in a key: pairs are rarer, but of lines less alike too few pairs survive."""
-    return 2 if share >= 0.8 else 1
+def run_bands(share: float) -> list[tuple[int, float, float]]:
+    """``(width, least, below)``: how many words a key of lines of ``least`` to ``below - 1`` words has.
+
+    Longer runs are rarer, but too few survive the edits in short lines or in
+    lines less alike.  The bands overlap so far that two similar lines always
+    have one in common.
+    """
+    if share < 0.8:
+        return [(1, 0, np.inf)]
+    return [(2, 0, LONG_LINE / share), (3, LONG_LINE, np.inf)]
 
 
-def common_runs(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+def common_runs(docs: DataFrame, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the commonest word runs in a sample of documents, and a level from 1 to 255 for each.
 
     They only order the keys: what the sample misses costs time, not results.
@@ -46,7 +55,8 @@ def common_runs(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0), lower=True):
-                found, times = np.unique(runs(part.codes(), width), return_counts=True)
+                codes = part.codes()
+                found, times = np.unique(np.concatenate([runs(codes, w) for w in widths]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["run", "times"])
 
     every = max(1, docs.count() // SAMPLE)
@@ -59,17 +69,26 @@ def common_runs(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_keys(codes: np.ndarray, begin: np.ndarray, share: float, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``line, key`` for the rarest word runs of each line, ordered by line.
+    """``line, key`` for the rarest word runs of each line, ordered by line."""
+    size = np.diff(begin)
+    found = [band_keys(codes, begin, share, common, width, (size >= least) & (size < below)) for width, least, below in run_bands(share)]
+    line, key = map(np.concatenate, zip(*found))
+    order = np.argsort(line, kind="stable")
+    return line[order], key[order]
+
+
+def band_keys(codes: np.ndarray, begin: np.ndarray, share: float, common: tuple[np.ndarray, np.ndarray], width: int, chosen_lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``line, key`` for the rarest runs of ``width`` words of the chosen lines, ordered by line.
 
     An edit breaks at most the runs over one word.  A line gets its runs from
     the rarest on until more edits are needed to break them all than lie
     between similar lines.  Of two similar lines, the one whose runs end
     earlier in the common order thus has a run that the other has too.
     """
-    width, size = run_width(share), np.diff(begin)
+    size = np.diff(begin)
     most = ((1 - share) * np.floor(size / share + 1e-9) + 1e-9).astype(np.int64)
     line, key = np.repeat(np.arange(len(size)), size), runs(codes, width)
-    at = np.flatnonzero((line[: len(key)] == line[width - 1 :][: len(key)]) & (most[line[: len(key)]] > 0))
+    at = np.flatnonzero((line[: len(key)] == line[width - 1 :][: len(key)]) & (most[line[: len(key)]] > 0) & chosen_lines[line[: len(key)]])
     line, key = line[at], key[at]
     # The level comes first, so a key's number is also its place in the order.
     level = np.zeros(len(key), np.uint64)
@@ -118,7 +137,7 @@ def line_table(docs: DataFrame, share: float) -> DataFrame:
     parity of the line's words, ``keys`` its rarest word runs.
     """
     names = ["doc_id", "line", "code", "n_words", *SKETCH]
-    common = common_runs(docs, run_width(share))
+    common = common_runs(docs, [width for width, _, _ in run_bands(share)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

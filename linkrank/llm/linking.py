@@ -9,8 +9,10 @@ with a common key is thus either compared or already in one group.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,24 +32,63 @@ def small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
 
 
+SHARED = "key long, id long, centre long, edge boolean"
+
+
+def _shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key occurs again, from a partition sorted by ``key, id``, with the first id of the key.
+
+    ``edge`` marks the partition's first and last key, which may go on in
+    other partitions; these are passed on even if they occur once here.
+    """
+    first_key, waiting = None, None  # waiting: (key, first id, whether the last row is still held back)
+
+    def rows(key, ids, centre, edge):
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, ids, centre, edge)], ["key", "id", "centre", "edge"])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        key, ids = (batch.column(c).to_numpy() for c in range(2))
+        held = waiting is not None and waiting[2]
+        if held:
+            key, ids = np.append(waiting[0], key), np.append(waiting[1], ids)
+        first_key = key[0] if first_key is None else first_key
+        begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        size = np.diff(np.append(begins, len(key)))
+        centre = np.repeat(ids[begins], size)
+        shared = np.repeat(size > 1, size) | (key == first_key)
+        if waiting is not None and not held and key[0] == waiting[0]:
+            centre[: size[0]], shared[: size[0]] = waiting[1], True
+        # A single last row waits for the next batch.
+        hold = size[-1] == 1 and not shared[-1]
+        waiting = (key[-1], centre[-1], hold)
+        if shared.any():
+            yield rows(key[shared], ids[shared], centre[shared], key[shared] == first_key)
+    if waiting is not None:
+        # The last key's rows are out already, unless it has just one; this row tells where it began.
+        last = [np.array([v], np.int64) for v in (waiting[0], waiting[1], waiting[1])]
+        yield rows(*last, np.array([True]))
+
+
 def shared_keys(keys: DataFrame) -> DataFrame:
     """``key, id, centre`` for every key of at least two items.
 
     ``keys`` has ``id`` and the array ``keys``.  The centre is the least of
-    them, so it is the same one in most keys of a group.
+    them, so it is the same one in most keys of a group.  The rows are
+    shuffled once, into ranges of key and id: a key with very many items
+    covers several partitions.
     """
-    keyed = keys.select("id", F.explode("keys").alias("key"))
-    centres = (
-        keyed.groupBy("key")
-        .agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-        .where("centre <> last")
-    )
-    # A changed key makes Spark shuffle the counted side anew, which lets it split a key with very many items.
-    return (
-        keyed.select("id", F.bitwise_not("key").alias("flipped"))
-        .join(centres.select(F.bitwise_not("key").alias("flipped"), "centre"), "flipped")
-        .select(F.bitwise_not("flipped").alias("key"), "id", "centre")
-    )
+    keyed = keys.select(F.explode("keys").alias("key"), "id").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    runs = stored(keyed.mapInArrow(_shared_runs, SHARED), "key-runs")
+    # At most two keys of each partition.
+    ends = runs.where("edge").groupBy("key").agg(F.min("centre").alias("least"))
+    placed = runs.join(F.broadcast(ends), "key", "left").select("key", "id", F.coalesce("least", "centre").alias("centre"), F.col("least").isNotNull().alias("edge"))
+    inner = placed.where("NOT edge").select("key", "id", "centre")
+    # Their rows may come twice, and a key may turn out to have one item.
+    outer = placed.where("edge").select("key", "id", "centre").distinct()
+    several = outer.groupBy("key").agg(F.max("id").alias("last"), F.min("centre").alias("least")).where("last <> least").select("key")
+    return inner.unionByName(outer.join(F.broadcast(several), "key", "left_semi"))
 
 
 def linked_groups(facts: DataFrame, keys: DataFrame, near: Near, verify: Verify) -> DataFrame:

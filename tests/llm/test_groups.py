@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from linkrank.llm import lines, similar, vectors
+from linkrank.llm import lines, linking, similar, vectors
 
 SCHEMA = "doc_id long, text string, id string, keys string"
 
@@ -134,3 +134,26 @@ def test_rare_vector_links_are_all_found(spark, monkeypatch):
 def test_short_lines_meet_longer_ones(spark):
     docs = spark.createDataFrame([(0, "one two three four", "x", "y"), (1, "one two three four five", "x", "y")], SCHEMA)
     assert [(r.doc_id, r.lines) for r in lines.repeated_lines(docs).collect()] == [(1, [0])]
+
+
+def test_shared_keys_are_found_across_partitions(spark):
+    draw = random.Random(2)
+    # Key 5 is in a third of all items.
+    items = [(i, [draw.randrange(400) for _ in range(3)] + [5] * (i % 3 == 0) + [1000 + i]) for i in range(900)]
+    frame = spark.createDataFrame([(i, sorted(set(k))) for i, k in items], "id long, keys array<long>")
+    members = {}
+    for i, keys in items:
+        for k in set(keys):
+            members.setdefault(k, set()).add(i)
+    want = sorted((k, i, min(m)) for k, m in members.items() if len(m) > 1 for i in m)
+    before = {n: spark.conf.get(n) for n in ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions, rows in ((40, 7), (3, 1), (1, 10000), (200, 50)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+            assert sorted(tuple(r) for r in linking.shared_keys(frame).collect()) == want
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert linking.shared_keys(frame.limit(0)).count() == 0
