@@ -9,7 +9,8 @@ The words of a source are preserved in every exchange, so the total stays
 on target, which independent draws would miss by far more.
 
 Documents meet in small groups; each group leaves at most one document
-undecided, and these meet again in the next level of a reduction tree.
+undecided, and these meet again in the next level of a reduction tree.  The
+last group of a source makes up for what rounding its last document costs.
 """
 
 from __future__ import annotations
@@ -104,6 +105,33 @@ def _reduce(group: Column, seed: int) -> Column:
     )
 
 
+def _balanced(reduced: Column) -> Column:
+    """The documents of ``reduced``, its open one rounded and others changed to make up for it.
+
+    The open document may be a long one.  From the longest down, each of the
+    others is taken or left out instead if that brings the words nearer to
+    what was asked for.
+    """
+    whole = F.round(reduced["open"]["part"])
+    by_size = F.transform(reduced["done"], lambda x: F.struct(x["size"].alias("size"), x["id"].alias("id"), x["more"].alias("more")))
+    none = F.slice(reduced["done"], 1, 0)
+
+    def step(state: Column, doc: Column) -> Column:
+        gain = F.when(doc["more"] == 0, doc["size"]).otherwise(-doc["size"])
+        turn = F.abs(state["lack"] - gain) < F.abs(state["lack"])
+        more = F.when(turn, 1 - doc["more"]).otherwise(doc["more"])
+        return F.struct(
+            F.when(turn, state["lack"] - gain).otherwise(state["lack"]).alias("lack"),
+            F.array_append(state["done"], F.struct(doc["id"].alias("id"), doc["size"].alias("size"), more.alias("more"))).alias("done"),
+        )
+
+    start = F.struct(((reduced["open"]["part"] - whole) * reduced["open"]["size"]).alias("lack"), none.alias("done"))
+    first = F.aggregate(F.sort_array(by_size, False), start, step)
+    # What is still lacking then may suit a longer one.
+    done = let(first, lambda state: F.aggregate(state["done"], F.struct(state["lack"].alias("lack"), none.alias("done")), step))["done"]
+    return F.array_append(done, F.struct(reduced["open"]["id"].alias("id"), reduced["open"]["size"].alias("size"), whole.cast("long").alias("more")))
+
+
 def mix(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies`` for every row of ``docs``.
 
@@ -123,7 +151,8 @@ def mix(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     counts = sizes.where("size > 0").groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     plan = targets.alias("t").join(counts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
     plan = plan.select("t.*", F.coalesce("n", F.lit(0)).alias("n"), (F.col("target") / F.greatest("source_size", F.lit(1))).alias("rate"))
-    left = plan.agg(F.max("n")).first()[0] or 0
+    most = plan.agg(F.max("n")).first()[0] or 0
+    left = most if most > GROUP else 0
     # One row per source: sent to the documents, so that those of a large source need not meet in one task.
     plan = small(plan)
 
@@ -133,6 +162,9 @@ def mix(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     waiting = by_source(sizes.where("size > 0"), "n", (F.col("rate") - F.floor("rate")).alias("part")).select(
         "source", "n", F.struct(F.col("doc_id").alias("id"), "size", "part").alias("doc")
     )
+    # About one group of each source waits for the end, to make up for the rounding of what is left then.
+    last_group = F.pmod(F.xxhash64("doc.id", F.lit("last")), F.ceil(F.col("n") / GROUP)) == 0
+    spare, waiting = waiting.where(last_group).select("source", "doc"), waiting.where(~last_group)
     settled = sizes.where("size = 0").select("source", "doc_id", "size", F.lit(0).cast("long").alias("more"))
     level = 0
     while left:
@@ -146,9 +178,11 @@ def mix(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
         settled = settled.unionByName(reduced.select("source", F.explode("r.done").alias("d")).select("source", F.col("d.id").alias("doc_id"), "d.size", "d.more"))
         waiting = reduced.select("source", "n", F.col("r.open").alias("doc"))
         left, level = (0 if left <= GROUP else -(-left // GROUP)), level + 1
-    # One document of each source is still open; the nearer whole number keeps the source closest to its target.
-    last = waiting.select("source", F.col("doc.id").alias("doc_id"), "doc.size", F.round("doc.part").cast("long").alias("more"))
-    return by_source(settled.unionByName(last) if level else settled, "source_size", "target", "rate").select(
+    ends = spare.unionByName(waiting.select("source", "doc")).groupBy("source").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    last = ends.select("source", F.explode(let(_reduce(F.col("docs"), seed + level), _balanced)).alias("d")).select(
+        "source", F.col("d.id").alias("doc_id"), "d.size", "d.more"
+    )
+    return by_source(settled.unionByName(last), "source_size", "target", "rate").select(
         "doc_id", "source", "size", "source_size", "target", F.when(F.col("size") > 0, F.floor("rate") + F.col("more")).otherwise(0).cast("long").alias("copies")
     )
 
