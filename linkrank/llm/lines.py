@@ -26,7 +26,7 @@ from linkrank.session import stored
 
 SKETCH = [f"s{k}" for k in range(3)]
 # Documents whose words are counted to tell common ones, and how many common ones are told apart.
-SAMPLE = 8192
+SAMPLE = 2048
 COMMON = 100_000
 # Lines of so many words have enough runs of three words that no allowed edits break them all.
 LONG_LINE = 24

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import component_labels
-from linkrank.session import stored
+from linkrank.session import short_lived, stored
 
 Near = Callable[[str, str], Column]
 Verify = Callable[[DataFrame], DataFrame]
@@ -71,8 +71,8 @@ def _shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(*last, np.array([True]))
 
 
-def shared_keys(keys: DataFrame) -> DataFrame:
-    """``key, id, centre`` for every key of at least two items.
+def shared_keys(keys: DataFrame, held: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
+    """``key, id, centre`` for every key of at least two items, stored by ``held``.
 
     ``keys`` has ``id`` and the array ``keys``.  The centre is the least of
     them, so it is the same one in most keys of a group.  The rows are
@@ -80,15 +80,16 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     covers several partitions.
     """
     keyed = keys.select(F.explode("keys").alias("key"), "id").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    runs = stored(keyed.mapInArrow(_shared_runs, SHARED), "key-runs")
-    # At most two keys of each partition.
-    ends = runs.where("edge").groupBy("key").agg(F.min("centre").alias("least"))
-    placed = runs.join(F.broadcast(ends), "key", "left").select("key", "id", F.coalesce("least", "centre").alias("centre"), F.col("least").isNotNull().alias("edge"))
-    inner = placed.where("NOT edge").select("key", "id", "centre")
-    # Their rows may come twice, and a key may turn out to have one item.
-    outer = placed.where("edge").select("key", "id", "centre").distinct()
-    several = outer.groupBy("key").agg(F.max("id").alias("last"), F.min("centre").alias("least")).where("last <> least").select("key")
-    return inner.unionByName(outer.join(F.broadcast(several), "key", "left_semi"))
+    with short_lived(keys.sparkSession) as own:
+        runs = own(keyed.mapInArrow(_shared_runs, SHARED), "key-runs")
+        # At most two keys of each partition.
+        ends = runs.where("edge").groupBy("key").agg(F.min("centre").alias("least"))
+        placed = runs.join(F.broadcast(ends), "key", "left").select("key", "id", F.coalesce("least", "centre").alias("centre"), F.col("least").isNotNull().alias("edge"))
+        inner = placed.where("NOT edge").select("key", "id", "centre")
+        # Their rows may come twice, and a key may turn out to have one item.
+        outer = placed.where("edge").select("key", "id", "centre").distinct()
+        several = outer.groupBy("key").agg(F.max("id").alias("last"), F.min("centre").alias("least")).where("last <> least").select("key")
+        return held(inner.unionByName(outer.join(F.broadcast(several), "key", "left_semi")), "shared-keys")
 
 
 def linked_groups(facts: DataFrame, keys: DataFrame, near: Near, verify: Verify) -> DataFrame:
@@ -99,29 +100,35 @@ def linked_groups(facts: DataFrame, keys: DataFrame, near: Near, verify: Verify)
     of the frames aliased *a* and *b* that no similar pair fails.
     ``verify`` takes pairs ``a, b`` and returns those that are similar.
     """
-    shared = stored(shared_keys(keys), "shared-keys")
+    with short_lived(keys.sparkSession) as held:
+        groups, more = _links(facts, shared_keys(keys, held), near, verify, held)
+    if more.isEmpty():
+        return groups.select(F.col("node").alias("id"), "component")
+    every = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    # Groups of one component only keep a link of their root to itself, which later labels repeat.
+    return component_labels(every).select(F.col("node").alias("id"), "component")
+
+
+def _links(facts: DataFrame, shared: DataFrame, near: Near, verify: Verify, held: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``node, component`` of the groups around the centres, and the links ``a, b`` between other items."""
 
     def close(pairs: DataFrame) -> DataFrame:
         joined = pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))
         return joined.where(near("x", "y")).select("a", "b")
 
     stars = shared.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(verify(close(stars)), "star-links")
+    links = held(verify(close(stars)), "star-links")
     groups = stored(component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "star-groups")
 
     grouped = lambda name, out: groups.select(F.col("node").alias(name), F.col("component").alias(out))
-    placed = shared.join(grouped("id", "own"), "id", "left").join(grouped("centre", "main"), "centre", "left").select(
+    placed = shared.join(small(grouped("id", "own")), "id", "left").join(small(grouped("centre", "main")), "centre", "left").select(
         "key", "id", "centre", F.coalesce("own", "id").alias("own"), F.coalesce("main", "centre").alias("main")
     )
-    placed = stored(placed.join(facts, "id"), "placed-keys")
+    placed = held(placed.join(facts, "id"), "placed-keys")
     apart = placed.where("own <> main").alias("x")
     others = placed.where("id <> centre").alias("y")
     # Of two items apart from the centre, the smaller one starts the comparison.
     once = (F.col("x.own") != F.col("y.own")) & ((F.col("y.own") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
     rest = apart.join(others, (F.col("x.key") == F.col("y.key")) & once & near("x", "y"))
     more = stored(verify(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()), "other-links")
-    if more.isEmpty():
-        return groups.select(F.col("node").alias("id"), "component")
-    every = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    # Groups of one component only keep a link of their root to itself, which later labels repeat.
-    return component_labels(every).select(F.col("node").alias("id"), "component")
+    return groups, more
