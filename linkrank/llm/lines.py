@@ -10,7 +10,7 @@ Similar lines form groups, of which the first occurrence stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType
 
 from linkrank.llm.linking import linked_groups, small
 from linkrank.llm.words import combine, mix, runs, slices
-from linkrank.session import stored
+from linkrank.session import short_lived, stored
 
 SKETCH = [f"s{k}" for k in range(3)]
 # Documents whose words are counted to tell common ones, and how many common ones are told apart.
@@ -233,9 +233,14 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
     similar when they are equal after normalisation, or when their word edit
     similarity is at least ``share``; all such pairs are found.
     """
+    with short_lived(docs.sparkSession) as held:
+        return _repeated_lines(docs, share, held)
+
+
+def _repeated_lines(docs: DataFrame, share: float, held: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     facts = ["n_words", *SKETCH]
-    table = stored(line_table(docs, share), "lines")
-    classes = stored(
+    table = held(line_table(docs, share), "lines")
+    classes = held(
         table.groupBy("code").agg(
             F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in facts]
         ),
@@ -251,10 +256,10 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
 
     def verify(pairs: DataFrame) -> DataFrame:
         # Only documents with the first occurrence of a candidate are split again.
-        pairs = stored(pairs, "line-pairs")
+        pairs = held(pairs, "line-pairs")
         wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct()
         places = classes.join(wanted, "code").select("code", "first.doc_id", "first.line")
-        bodies = docs.select("doc_id", "text").join(small(stored(places, "line-places")), "doc_id").select(
+        bodies = docs.select("doc_id", "text").join(small(held(places, "line-places")), "doc_id").select(
             "code", F.get(F.split("text", "\n"), F.col("line").cast("int")).alias("body")
         )
         return _verified(pairs, bodies.dropDuplicates(["code"]), share)
@@ -270,9 +275,9 @@ def repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
         "code", "first", F.coalesce("component", "code").alias("label")
     )
     keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
-    kept = stored(labelled.join(keepers, "label").select("code", "keeper"), "kept-lines")
+    kept = held(labelled.join(keepers, "label").select("code", "keeper"), "kept-lines")
     dropped = table.select("doc_id", "line", "code").join(small(kept), "code").where(F.struct("doc_id", "line") != F.col("keeper"))
-    return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    return stored(dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeated-lines")
 
 
 @F.pandas_udf(StringType())

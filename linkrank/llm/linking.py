@@ -101,7 +101,9 @@ def linked_groups(facts: DataFrame, keys: DataFrame, near: Near, verify: Verify)
     ``verify`` takes pairs ``a, b`` and returns those that are similar.
     """
     with short_lived(keys.sparkSession) as held:
-        groups, more = _links(facts, shared_keys(keys, held), near, verify, held)
+        with short_lived(keys.sparkSession) as first:
+            groups, placed = _star_groups(facts, shared_keys(keys, first), near, verify, held)
+        more = stored(verify(_pairs_apart(placed, near)), "other-links")
     if more.isEmpty():
         return groups.select(F.col("node").alias("id"), "component")
     every = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(more.select(F.col("a").alias("u"), F.col("b").alias("v")))
@@ -109,8 +111,8 @@ def linked_groups(facts: DataFrame, keys: DataFrame, near: Near, verify: Verify)
     return component_labels(every).select(F.col("node").alias("id"), "component")
 
 
-def _links(facts: DataFrame, shared: DataFrame, near: Near, verify: Verify, held: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """``node, component`` of the groups around the centres, and the links ``a, b`` between other items."""
+def _star_groups(facts: DataFrame, shared: DataFrame, near: Near, verify: Verify, held: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``node, component`` of the groups around the centres, and ``shared`` with the groups and facts of its items."""
 
     def close(pairs: DataFrame) -> DataFrame:
         joined = pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))
@@ -124,11 +126,14 @@ def _links(facts: DataFrame, shared: DataFrame, near: Near, verify: Verify, held
     placed = shared.join(small(grouped("id", "own")), "id", "left").join(small(grouped("centre", "main")), "centre", "left").select(
         "key", "id", "centre", F.coalesce("own", "id").alias("own"), F.coalesce("main", "centre").alias("main")
     )
-    placed = held(placed.join(facts, "id"), "placed-keys")
+    return groups, held(placed.join(facts, "id"), "placed-keys")
+
+
+def _pairs_apart(placed: DataFrame, near: Near) -> DataFrame:
+    """Pairs ``a, b`` with a common key that aren't in one group yet."""
     apart = placed.where("own <> main").alias("x")
     others = placed.where("id <> centre").alias("y")
     # Of two items apart from the centre, the smaller one starts the comparison.
     once = (F.col("x.own") != F.col("y.own")) & ((F.col("y.own") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
     rest = apart.join(others, (F.col("x.key") == F.col("y.key")) & once & near("x", "y"))
-    more = stored(verify(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()), "other-links")
-    return groups, more
+    return rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
