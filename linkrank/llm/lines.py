@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from linkrank.llm.columns import unused_name
 from linkrank.llm.linking import linked_groups, small
 from linkrank.llm.words import combine, mix, runs, slices
 from linkrank.session import short_lived, stored
@@ -297,11 +298,12 @@ def without_repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
     All rows and columns stay; a null text stays null.  Rows that share an id
     are treated as one document.
     """
-    gone = repeated_lines(docs, share).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", _without("text", "_lines")).withColumn(
-        "n_lines_removed", F.coalesce(F.array_size("_lines"), F.lit(0)).cast("long")
-    ).drop("_id", "_lines")
+    key, numbers = unused_name(docs, "id_of_lines"), unused_name(docs, "dropped_lines")
+    gone = repeated_lines(docs, share).select(F.col("doc_id").alias(key), F.col("lines").alias(numbers))
+    joined = docs.join(gone, F.col("doc_id") == F.col(key), "left")
+    return joined.withColumn("text", _without("text", numbers)).withColumn(
+        "n_lines_removed", F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
+    ).drop(key, numbers)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
