@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, languages, lines, mixing, similar
+from linkrank.llm.columns import unused_name
 from linkrank.session import stored
 
 
@@ -17,9 +18,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep documents in a language that the labelled ones teach; ``lang`` becomes the prediction."""
     model = languages.fit(docs)
     found = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
-    found = found.select(F.col("doc_id").alias("_id"), "lang_pred").dropDuplicates(["_id"])
-    joined = docs.join(found, docs["doc_id"] == F.col("_id"))
-    return joined.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns])
+    key, language = unused_name(docs, "known_id"), unused_name(docs, "known_lang")
+    found = found.select(F.col("doc_id").alias(key), F.col("lang_pred").alias(language)).dropDuplicates([key])
+    joined = docs.join(found, F.col("doc_id") == F.col(key))
+    return joined.select(*[F.col(language).alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +38,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
-    joined = docs.join(copies, docs["doc_id"] == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    key, times = unused_name(docs, "mixed_id"), unused_name(docs, "times")
+    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").cast("int").alias(times)).dropDuplicates([key])
+    joined = docs.join(copies, F.col("doc_id") == F.col(key))
+    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
