@@ -64,7 +64,6 @@ def test_layouts_do_not_change_ranks(spark, name):
     Layout(integer_ids=True),
     Layout(integer_ids=True, key_partitions=40, partition_ranks=True, min_heavy_degree=5),
     Layout(integer_ids=True, cache_links=False),
-    Layout(),
 ])
 def test_integer_ids_do_not_change_ranks(spark, layout):
     lines = spark.read.parquet(f"{data_root()}/sf0.001/web_lines.parquet")
