@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import export as X
+from linkrank.operators import series
 from linkrank.operators.tables import top_n, total_order, with_position
 from linkrank.operators.typed import EXPORT_TYPES, typed_rows
 from linkrank.session import scratch_path, stored
@@ -129,3 +130,13 @@ def export_device_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_device_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device: stretches of more than 24 hours without a reading."""
     return X.device_gaps(device_export(spark, sf_dir))
+
+
+def export_asof_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each reading beside the latest earlier one from another device in its country."""
+    return series.latest_elsewhere(device_export(spark, sf_dir))
+
+
+def export_hourly_temperatures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each device's temperature at every full hour between its first and last reading."""
+    return series.hourly_temperatures(device_export(spark, sf_dir))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs: incremental edge ingestion, rank refresh as
-link files arrive, and the export's hourly counts and deduplication.
+link files arrive, and the export's hourly counts, deduplication and silent
+devices.
 
 Every job keeps its progress in a checkpoint location, so a stopped job
 restarts where it left off; sinks are either Spark's exactly-once file sink
@@ -8,7 +9,7 @@ replayed batch is skipped and nothing is deleted.
 """
 
 from linkrank.streaming.edges import ingest_edges, read_edge_store
-from linkrank.streaming.export import dedup_stream, hourly_counts_stream, read_hourly_counts
+from linkrank.streaming.export import dedup_stream, hourly_counts_stream, read_hourly_counts, silence_stream
 from linkrank.streaming.ranks import read_published_ranks, refresh_ranks
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "read_hourly_counts",
     "read_published_ranks",
     "refresh_ranks",
+    "silence_stream",
 ]
