@@ -46,17 +46,19 @@ def _grams(data: bytes) -> np.ndarray:
 
 
 class LanguageFilter:
-    """One bit per language in each slot; an n-gram sets two slots."""
+    """One bit per language in each slot, in planes of 64 languages; an n-gram sets two slots."""
 
     def __init__(self, known: dict[str, Iterable[int]]):
-        if len(known) > 64:
-            raise ValueError("a slot has room for 64 languages")
         self.names = sorted(known)
-        self.slots = np.zeros(SLOTS, np.uint64)
-        for bit, name in enumerate(self.names):
+        self.slots = np.zeros((-(-len(self.names) // 64), SLOTS), np.uint64)
+        for n, name in enumerate(self.names):
             for place in self._places(np.array(list(known[name]), np.uint32)):
-                self.slots[place] |= np.uint64(1 << bit)
-        self.chance = np.array([(self.slots >> np.uint64(b) & np.uint64(1)).mean() ** 2 for b in range(len(self.names))])
+                self.slots[n // 64, place] |= np.uint64(1 << n % 64)
+        self.chance = self._per_language(self.slots) ** 2 / SLOTS**2
+
+    def _per_language(self, masks: np.ndarray) -> np.ndarray:
+        """How many of the slots in ``masks`` hold each language's bit."""
+        return np.array([np.count_nonzero(masks[n // 64] & np.uint64(1 << n % 64)) for n in range(len(self.names))], float)
 
     @staticmethod
     def _places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +71,7 @@ class LanguageFilter:
         for at in range(0, len(data), PART):
             grams = _grams(data[at : at + PART])
             first, second = self._places(grams)
-            masks = self.slots[first] & self.slots[second]
-            hits += [np.count_nonzero(masks & np.uint64(1 << b)) for b in range(len(self.names))]
+            hits += self._per_language(self.slots[:, first] & self.slots[:, second])
             total += len(grams)
         return np.clip((hits / max(total, 1) - self.chance) / np.maximum(1 - self.chance, 1e-9), 0, 1)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -121,6 +122,20 @@ def test_language_held_out_accuracy(spark):
     assert [model.predict(t)[0] for t in (None, "", "123 !?")] == ["und"] * 3
 
 
+def test_more_languages_than_bits_in_a_number(spark):
+    # Each language is made up for the test: words drawn from a vocabulary of its own.
+    draw = random.Random(5)
+    words = {f"l{n:03d}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)] for n in range(100)}
+    text = lambda name: " ".join(draw.choices(words[name], k=40))
+    rows = [(i, text(name), name) for i, name in enumerate(sorted(words) * 6)]
+    model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.names == sorted(words)
+    assert all(model.predict(text(name))[0] == name for name in words)
+    nothing = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert languages.fit(nothing).predict("some words") == ("und", 0.0)
+    assert languages.identify(nothing, model).count() == 0
+
+
 def test_clauses_and_held_out_toxicity(spark):
     grammar = toxicity.Grammar({"dolt": 3.0})
     assert grammar.score("You are a dolt.") > grammar.score("He is not a dolt.") > grammar.score("A fine day.")
