@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_edges, out_degree
-from linkrank.session import checkpoint_dir
+from linkrank.operators.ranking import encode_edges, node_dictionary
+from linkrank.session import checkpoint_dir, stored
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -168,14 +169,15 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: each node with the least id (by code point) of its
     weakly connected component.
 
-    Components are found on 64-bit hashes of the ids; a component's least id
-    is looked up once at the end.
+    Names get numbers of their own first, so no two nodes are ever taken for
+    one; a component's least name is looked up once at the end.
     """
-    code = lambda name: F.xxhash64(name)
-    labels = component_labels(distinct_edges(edges).select(code("src").alias("u"), code("dst").alias("v")))
-    nodes = node_degrees(edges).select("node", code("node").alias("code"))
-    placed = nodes.join(labels.withColumnRenamed("node", "code"), "code", "left").select(
-        "node", F.coalesce("component", "code").alias("root")
+    checkpoint_dir(edges.sparkSession)
+    unique = stored(distinct_edges(edges), "distinct-edges")
+    names = node_dictionary(unique)
+    labels = component_labels(encode_edges(unique, names).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    placed = names.join(labels.withColumnRenamed("node", "node_id"), "node_id", "left").select(
+        "node", F.coalesce("component", "node_id").alias("root")
     )
     least = placed.groupBy("root").agg(F.min("node").alias("component"))
     return placed.join(least, "root").select("node", "component")

@@ -9,7 +9,13 @@ replayed batch is skipped and nothing is deleted.
 """
 
 from linkrank.streaming.edges import ingest_edges, read_edge_store
-from linkrank.streaming.export import dedup_stream, hourly_counts_stream, read_hourly_counts, silence_stream
+from linkrank.streaming.export import (
+    dedup_stream,
+    hourly_counts_stream,
+    published_hourly_counts,
+    read_hourly_counts,
+    silence_stream,
+)
 from linkrank.streaming.ranks import read_published_ranks, refresh_ranks
 
 __all__ = [
@@ -17,6 +23,7 @@ __all__ = [
     "read_edge_store",
     "dedup_stream",
     "hourly_counts_stream",
+    "published_hourly_counts",
     "read_hourly_counts",
     "read_published_ranks",
     "refresh_ranks",
