@@ -4,8 +4,9 @@ Every pair of neighbouring words is joined with the places of the same pair
 in the licence templates.  A hit at word *i* of a text and word *j* of a
 template votes for the diagonal *i - j*: where a template starts in the
 text.  All pairs of a template on one diagonal are a verbatim notice; votes
-on neighbouring diagonals together are a notice with words added or left
-out.
+on neighbouring diagonals together are a notice with words added, left out or
+changed.  Such a notice counts by its matching words, and only with the words
+that tell its licence from others.
 """
 
 from __future__ import annotations
@@ -23,17 +24,18 @@ PHRASES = (
     ("mit license", "mit"),
 )
 
-# Longer notices, found also when a few of their words differ.
+# Longer notices, found also when a few of their words differ: text, label, and
+# the part that must be there unchanged.
 NOTICES = (
-    ("this work is licensed under the gnu general public license version 3", "gpl"),
-    ("gnu lesser general public license", "lgpl"),
-    ("gnu affero general public license", "agpl"),
-    ("licensed under the apache license version 2 0", "apache"),
-    ("licensed under cc by nc 4 0", "cc-by-nc"),
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("mozilla public license version 2 0", "mpl"),
+    ("this work is licensed under the gnu general public license version 3", "gpl", "gnu general"),
+    ("gnu lesser general public license", "lgpl", "gnu lesser"),
+    ("gnu affero general public license", "agpl", "gnu affero"),
+    ("licensed under the apache license version 2 0", "apache", "apache license"),
+    ("licensed under cc by nc 4 0", "cc-by-nc", "cc by nc"),
+    ("released under the mit license", "mit", "mit license"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", "free of charge"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", "source and binary forms"),
+    ("mozilla public license version 2 0", "mpl", "mozilla public"),
 )
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,23 +48,42 @@ def _words(text: Column) -> Column:
 
 
 def _support() -> Column:
+    """The share of a template's word pairs that were found."""
     return F.bit_count("votes") / (F.col("length") - 1)
 
 
-def template_pairs(spark: SparkSession, templates: Sequence[tuple[str, str]], first: int = 0) -> DataFrame:
-    """``template, label, length, at, left, right, pair``: one row per word pair of each template."""
+def _matching_words() -> Column:
+    """The share of a template's words in a pair that was found; 0 if a pair that must be there is missing."""
+    words = F.bit_count(F.col("votes").bitwiseOR(F.shiftleft("votes", 1))) / F.col("length")
+    return F.when(F.col("votes").bitwiseAND(F.col("needed")) == F.col("needed"), words).otherwise(0.0)
+
+
+def _needed_pairs(parts: list[str], needed: list[str]) -> int:
+    """A bit for each word pair of ``needed`` at its place in ``parts``."""
+    for at in range(len(parts) - len(needed) + 1):
+        if parts[at : at + len(needed)] == needed:
+            return sum(1 << k for k in range(at, at + len(needed) - 1))
+    raise ValueError(f"{' '.join(needed)!r} is no part of {' '.join(parts)!r}")
+
+
+def template_pairs(spark: SparkSession, templates: Sequence[tuple[str, ...]], first: int = 0) -> DataFrame:
+    """``template, label, length, needed, at, left, right, pair``: one row per word pair of each template.
+
+    A template is its text, its label and, if it has one, the part that must be there unchanged.
+    """
     rows = []
-    for number, (phrase, label) in enumerate(templates, first):
+    for number, (phrase, label, *part) in enumerate(templates, first):
         parts = phrase.split()
         if not 2 <= len(parts) <= 64:
             raise ValueError(f"a template needs 2 to 64 words: {phrase!r}")
-        rows += [(number, label, len(parts), at, *pair) for at, pair in enumerate(zip(parts, parts[1:]))]
-    frame = spark.createDataFrame(rows, "template int, label string, length int, at int, left string, right string")
+        needed = _needed_pairs(parts, part[0].split()) if part else 0
+        rows += [(number, label, len(parts), needed, at, *pair) for at, pair in enumerate(zip(parts, parts[1:]))]
+    frame = spark.createDataFrame(rows, "template int, label string, length int, needed long, at int, left string, right string")
     return frame.withColumn("pair", F.xxhash64("left", "right"))
 
 
 def diagonal_votes(docs: DataFrame, templates: DataFrame) -> DataFrame:
-    """``doc_id, n_words, template, label, length, diagonal, votes``.
+    """``doc_id, n_words, template, label, length, needed, diagonal, votes``.
 
     One row per document, template and diagonal with a common word pair, and
     one row without a template for a document that has none.  ``votes`` has a
@@ -82,7 +103,7 @@ def diagonal_votes(docs: DataFrame, templates: DataFrame) -> DataFrame:
         .select("doc_id", "n_words", F.expr("inline_outer(hits)"))
         .join(F.broadcast(templates), F.expr("xxhash64(a, b) = pair AND a = left AND b = right"), "left")
     )
-    return hits.groupBy("doc_id", "template", "label", "length", (F.col("pos") - F.col("at")).cast("long").alias("diagonal")).agg(
+    return hits.groupBy("doc_id", "template", "label", "length", "needed", (F.col("pos") - F.col("at")).cast("long").alias("diagonal")).agg(
         F.max("n_words").alias("n_words"), F.expr("bit_or(shiftleft(1L, at))").alias("votes")
     )
 
@@ -90,17 +111,18 @@ def diagonal_votes(docs: DataFrame, templates: DataFrame) -> DataFrame:
 def merge_diagonals(votes: DataFrame, slack: int = 2) -> DataFrame:
     """Add up diagonals of one template that lie within ``slack`` words of the next.
 
-    ``doc_id, template, label, length, diagonal, votes, support``; ``support``
-    is the share of the template's pairs found.
+    ``doc_id, template, label, length, needed, diagonal, votes, support``;
+    ``support`` is the share of the template's words found, 0 without the
+    part that must be there.
     """
     within = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(within) > slack, F.lit(True)).cast("int")
     return (
         votes.withColumn("fresh", fresh)
         .withColumn("run", F.sum("fresh").over(within))
-        .groupBy("doc_id", "template", "label", "length", "run")
+        .groupBy("doc_id", "template", "label", "length", "needed", "run")
         .agg(F.max("n_words").alias("n_words"), F.min("diagonal").alias("diagonal"), F.bit_or("votes").alias("votes"))
-        .withColumn("support", _support())
+        .withColumn("support", _matching_words())
         .drop("run")
     )
 
@@ -111,8 +133,9 @@ def scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES, least: float = 0.8)
     ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
     score``: how many places hold a phrase verbatim, the first and last of
     them (words counted from 0), the labels of those phrases, these together
-    with the labels of notices of which at least ``least`` was found, and the
-    best share of any template.  Labels are sorted and comma-joined.  A null
+    with the labels of notices of which at least ``least`` of the words were
+    found, and the best share of any template.  A word counts if one of its
+    neighbours is right too.  Labels are sorted and comma-joined.  A null
     or empty text has no words, no places, empty labels and score 0.
     """
     spark = docs.sparkSession

@@ -100,6 +100,31 @@ def test_licence_places_and_labels(docs, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_notices_with_a_changed_word(spark):
+    texts = []
+    for notice, label, needed in licenses.NOTICES:
+        words = notice.split()
+        for at in range(len(words)):
+            changed = " ".join([*words[:at], "changed", *words[at + 1 :]])
+            # A word alone between a changed one and the end of a short notice isn't seen.
+            if len(words) >= 10 or at not in (1, len(words) - 2):
+                texts.append((f"before {changed} after", label, needed in changed))
+    rows = [(i, text, "en", "s", 0) for i, (text, _, _) in enumerate(texts)]
+    more = {
+        "Licensed under CC BY-SA 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "subject to the Mozilla Public License, v. 2.0.": "mpl",
+        "This work is licensed under the GNU Lesser General Public License version 3": "lgpl",
+        "he studied under the MIT professor": "",
+    }
+    rows += [(1000 + i, text, "en", "s", 0) for i, text in enumerate(more)]
+    got = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, (text, label, whole) in enumerate(texts):
+        base = {name for phrase, name in licenses.PHRASES if f" {phrase} " in text}
+        assert set(filter(None, got[i].split(","))) == base | ({label} if whole else set()), text
+    assert [got[1000 + i] for i in range(len(more))] == list(more.values())
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark, empty):
     rows = [(i, "w " * (i % 50), "en", None if i % 5 == 4 else f"s{i % 5}", 0) for i in range(2000)]
     mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA))
