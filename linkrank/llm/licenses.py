@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import stored
+
 # Phrases that name a licence, with the label each one stands for.
 PHRASES = (
     ("gnu general public license", "gpl"),
@@ -140,7 +142,8 @@ def scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES, least: float = 0.8)
     """
     spark = docs.sparkSession
     exact, loose = len(phrases), template_pairs(spark, notices, len(phrases))
-    votes = diagonal_votes(docs, template_pairs(spark, phrases).unionByName(loose))
+    # Stored, so that the texts are split once for both uses.
+    votes = stored(diagonal_votes(docs, template_pairs(spark, phrases).unionByName(loose)), "licence-votes")
     verbatim = votes.where(F.coalesce("template", F.lit(0)) < exact).withColumn("support", _support())
     near = merge_diagonals(votes.where(F.col("template") >= exact))
     found = verbatim.withColumn("base", F.col("support") == 1).unionByName(near.withColumn("base", F.lit(False)))
