@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, languages, lines, mixing, similar
 from linkrank.llm.columns import unused_name
+from linkrank.llm.linking import small
 from linkrank.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; ``lang`` becomes the prediction."""
-    model = languages.fit(docs)
-    found = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
-    key, language = unused_name(docs, "known_id"), unused_name(docs, "known_lang")
-    found = found.select(F.col("doc_id").alias(key), F.col("lang_pred").alias(language)).dropDuplicates([key])
-    joined = docs.join(found, F.col("doc_id") == F.col(key))
-    return joined.select(*[F.col(language).alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    return languages.with_language(docs, languages.fit(docs)).where(F.col("lang") != languages.UNKNOWN)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +28,10 @@ def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    found = similar.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    groups = similar.similar_documents(docs)
+    # The copies are fewer than the documents that stay, so these needn't be shuffled.
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

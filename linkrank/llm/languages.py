@@ -124,6 +124,17 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """``docs`` with the language of each row's whole text in ``lang``; only texts are sent to Python."""
+
+    @F.arrow_udf("string")
+    def predicted(texts: pa.Array) -> pa.Array:
+        return pa.array([model.predict(t.as_py())[0] for t in texts], pa.string())
+
+    # Spark would repeat a deterministic function for a filter on its result.
+    return docs.withColumn("lang", predicted.asNondeterministic()("text"))
+
+
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from three of four folds."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

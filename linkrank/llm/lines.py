@@ -301,7 +301,8 @@ def without_repeated_lines(docs: DataFrame, share: float = 0.8) -> DataFrame:
     key, numbers = unused_name(docs, "id_of_lines"), unused_name(docs, "dropped_lines")
     gone = repeated_lines(docs, share).select(F.col("doc_id").alias(key), F.col("lines").alias(numbers))
     joined = docs.join(gone, F.col("doc_id") == F.col(key), "left")
-    return joined.withColumn("text", _without("text", numbers)).withColumn(
+    # Spark would repeat a deterministic function for a filter on the texts that are left.
+    return joined.withColumn("text", _without.asNondeterministic()("text", numbers)).withColumn(
         "n_lines_removed", F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
     ).drop(key, numbers)
 
