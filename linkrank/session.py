@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Whether Spark deletes the shuffle files of a query once it has ended, not when the driver next frees memory.
+CLEAN_UP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Marker Spark's output committer writes once every file of a job is in place.
 DONE = "_SUCCESS"
 
@@ -45,15 +48,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it from there; its shuffle files go at once."""
+    spark = df.sparkSession
+    before = spark.conf.get(CLEAN_UP_CONF, "false")
+    spark.conf.set(CLEAN_UP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back from there.
 
     Unlike ``checkpoint()`` this computes the rows once, keeps them in
     columns and lets later readers take only what they need.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_once(df, scratch_path(df.sparkSession, name))
 
 
 @contextmanager
@@ -66,9 +79,7 @@ def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Data
     folder = scratch_path(spark, "short-lived")
 
     def held(df: DataFrame, name: str) -> DataFrame:
-        path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return _write_once(df, f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
 
     try:
         yield held
