@@ -224,3 +224,16 @@ def test_empty_graph_gives_no_ranks(spark):
     empty = spark.createDataFrame([], "src string, dst string")
     assert pagerank(empty, 3).count() == 0
     assert mean_rank(pagerank(empty, 0)).first()["avg_rank"] == 0.0
+
+
+def test_partitions_are_reported_when_ranks_are_too_many_to_broadcast(spark):
+    edges = spark.createDataFrame([(f"n{i}", f"n{(i * 7 + j) % 50}") for i in range(50) for j in range(3)], "src string, dst string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    seen = []
+    try:
+        assert pagerank(edges, 7, report=seen.append).count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [info.iteration for info in seen] == list(range(1, 8))
+    assert {info.ranks_partitions for info in seen} == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
