@@ -35,7 +35,8 @@ class Layout:
         partitions without a shuffle.
     cache_links, cache_ranks, cache_contributions
         Keep these tables in memory (spilling to disk); all are released
-        when the ranking ends.
+        when the ranking ends.  Links that aren't kept are written to the checkpoint
+        folder once and read from there.
     checkpoint_every
         Cut lineage by checkpointing the rank vector every this many
         iterations (0: never).  Checkpoints go to the session's shared

@@ -143,15 +143,11 @@ def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
     spark = edges.sparkSession
     n = layout.key_partitions or shuffle_partitions(spark)
     unique = distinct_edges(edges)
-    keep = layout.cache_links or layout.keyed
-    if keep:
-        # Parsing and deduplicating the raw lines is the most expensive step;
-        # keep the result while the laid-out link table is built from it.
-        unique = unique.persist(KEEP)
-    degrees = _degrees(unique)
-    if keep:
-        degrees = degrees.persist(KEEP)
-    staged = [unique, degrees] if keep else []
+    # Parsing and deduplicating the raw lines is the most expensive step;
+    # keep the result while the laid-out link table is built from it.
+    unique = unique.persist(KEEP)
+    degrees = _degrees(unique).persist(KEEP)
+    staged = [unique, degrees]
 
     stats = _edge_stats(degrees)
     dictionary = None
@@ -188,11 +184,13 @@ def build_links(edges: DataFrame, layout: Layout = Layout()) -> LinkTable:
         table.links = table.links.persist(KEEP)
         table.links.count()
         table.kept.append(table.links)
+    else:
+        # Read from the checkpoint folder by every iteration, in the same partitions.
+        checkpoint_dir(spark)
+        table.links = table.links.checkpoint(eager=True)
     # The rank vectors start from the (small) degree table, so it stays; the
-    # staged edge tables go.  Without cached links every iteration rebuilds
-    # them from lineage, which is what that layout asks for.
-    if degrees.is_cached:
-        table.kept.append(degrees)
+    # staged edge tables go.
+    table.kept.append(degrees)
     for df in staged:
         if df is not degrees:
             df.unpersist()

@@ -237,3 +237,13 @@ def test_partitions_are_reported_when_ranks_are_too_many_to_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert [info.iteration for info in seen] == list(range(1, 8))
     assert {info.ranks_partitions for info in seen} == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
+
+
+@pytest.mark.parametrize("name", ["coalesced", "rebalanced"])
+def test_links_not_kept_in_memory_are_laid_out_once(spark, name):
+    links = build_links(edges(spark, SPECIAL), LAYOUTS[name])
+    try:
+        plan = links.links._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and links.links.rdd.getNumPartitions() == 30
+    finally:
+        links.release()
