@@ -247,3 +247,15 @@ def test_links_not_kept_in_memory_are_laid_out_once(spark, name):
         assert "Exchange" not in plan and links.links.rdd.getNumPartitions() == 30
     finally:
         links.release()
+
+
+def test_kept_contributions_are_released_when_ranks_are_checkpointed(spark):
+    layout = Layout(cache_contributions=True, checkpoint_every=2)
+    links = build_links(edges(spark, SPECIAL), layout)
+    held = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    before = held()
+    try:
+        for k, _ in iterate_ranks(links, 6, layout):
+            assert held() <= before + k % 2
+    finally:
+        links.release()
