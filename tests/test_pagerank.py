@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.edges import edges_among, whitespace_edges, wiki_edges
 from linkrank.operators.layout import Layout
-from linkrank.operators.ranking import build_links, iterate_ranks, mean_rank, pagerank
+from linkrank.operators.ranking import build_links, initial_ranks, iterate_ranks, mean_rank, pagerank, rank_change
 from linkrank.plans.graph_queries import ranks_until_converged
 from linkrank.plans.jobs import LAYOUTS, rank_job
 from linkrank.sources.ranks import read_ranks
@@ -259,3 +259,19 @@ def test_kept_contributions_are_released_when_ranks_are_checkpointed(spark):
             assert held() <= before + k % 2
     finally:
         links.release()
+
+
+@pytest.mark.parametrize("ids", [False, True])
+def test_one_more_iteration_shows_gained_and_lost_ranks(spark, ids):
+    edges = spark.createDataFrame([("start", "a"), ("a", "b"), ("b", "a"), ("b", "end")], "src string, dst string")
+    links = build_links(edges, Layout(integer_ids=ids))
+    try:
+        both = rank_change(links, initial_ranks(links))
+        changes = {}
+        for name in ("rank", "before"):
+            side = links.decode(both.where(f"{name} IS NOT NULL").select("node", F.col(name).alias("rank")))
+            changes[name] = {r.node: round(r.rank, 9) for r in side.collect()}
+    finally:
+        links.release()
+    assert changes["before"] == {"start": 1.0, "a": 1.0, "b": 1.0}
+    assert changes["rank"] == {"a": 1.425, "b": 1.0, "end": 0.575}
