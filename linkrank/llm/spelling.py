@@ -55,6 +55,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows`` marked to join by a shuffle.
+
+    The tables here grow with the vocabulary.  Spark judges them by their
+    compressed files, which are small, and misses that rows multiply later;
+    it would gather millions of them on the driver to send them to every task.
+    """
+    return rows.hint("merge")
+
+
 def _letters_as_number(letters: Column) -> Column:
     """At most ``NEAR_ROOT`` letters as one negative number, 21 bits each; 0 for none."""
     codes = F.transform(F.split(letters, ""), lambda c: F.ascii(c).cast("long"))
@@ -74,7 +84,7 @@ def trie_pairs(words: DataFrame) -> DataFrame:
         "id", "depth", "back", F.when(F.col("back"), F.expr("right(word, depth)")).otherwise(F.expr("left(word, depth)")).alias("letters")
     )
     nodes = stored(ends.select("back", "letters").distinct().withColumn("node", F.monotonically_increasing_id() + 1), "trie-nodes")
-    numbered = ends.join(nodes, ["back", "letters"]).groupBy("id").agg(
+    numbered = ends.join(shuffled(nodes), ["back", "letters"]).groupBy("id").agg(
         F.sort_array(F.collect_list(F.when(~F.col("back"), F.struct("depth", "node")))).alias("fore"),
         F.sort_array(F.collect_list(F.when(F.col("back"), F.struct("depth", "node")))).alias("aft"),
     )
@@ -82,7 +92,7 @@ def trie_pairs(words: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.least(length, F.lit(NEAR_ROOT))), lambda d: _letters_as_number(F.call_function(side, F.col("word"), d))
     )
     all_nodes = lambda side, deep: F.concat(near_root(side), F.coalesce(F.col(f"{deep}.node"), F.array().cast("array<long>")))
-    tries = words.join(numbered, "id", "left").select("id", "word", length.alias("length"), all_nodes("left", "fore").alias("fore"), all_nodes("right", "aft").alias("aft"))
+    tries = words.join(shuffled(numbered), "id", "left").select("id", "word", length.alias("length"), all_nodes("left", "fore").alias("fore"), all_nodes("right", "aft").alias("aft"))
     letter = lambda i: F.substring(F.col("word"), i, F.lit(1))
     pair = lambda i, end, whole, skips: F.struct(
         F.get("fore", i).alias("before"), F.get("aft", end).alias("after"), F.lit(whole).alias("whole"), skips.alias("skips")
@@ -131,7 +141,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     """
     ahead = stored(forms.select("id", F.col("form").alias("root")), "word-roots")
     while True:
-        further = ahead.alias("a").join(ahead.alias("b"), F.col("a.root") == F.col("b.id"), "left")
+        further = ahead.alias("a").join(shuffled(ahead.alias("b")), F.col("a.root") == F.col("b.id"), "left")
         ahead = stored(further.select("a.id", F.coalesce("b.root", "a.root").alias("root"), F.col("b.root").isNotNull().alias("moved")), "word-roots")
         if ahead.where("moved").isEmpty():
             return ahead.select("id", "root")
@@ -154,7 +164,7 @@ def spelling_variants(counts: DataFrame, least_letters: int = 5, least_times: in
     words = stored(frequent.orderBy(F.desc("n"), "word").withColumn("id", F.monotonically_increasing_id()), "words")
     near = stored(near_words(words), "near-words")
     best = words.select(F.col("id").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
-    judged = words.join(near, "id", "left").join(best, "best", "left")
+    judged = words.join(shuffled(near), "id", "left").join(shuffled(best), "best", "left")
     fits = F.col("form_n") >= F.col("n") * F.lit(ratio)
     judged = stored(
         judged.select(
@@ -163,5 +173,5 @@ def spelling_variants(counts: DataFrame, least_letters: int = 5, least_times: in
         "word-forms",
     )
     roots = last_forms(judged.where("best IS NOT NULL").select("id", F.col("best").alias("form")))
-    named = roots.join(words.select(F.col("id").alias("root"), F.col("word").alias("root_word")), "root").select("id", "root_word")
-    return judged.join(named, "id", "left").select("word", "form", F.coalesce("root_word", "word").alias("root"), "n", "n_near", "form_n")
+    named = roots.join(shuffled(words.select(F.col("id").alias("root"), F.col("word").alias("root_word"))), "root").select("id", "root_word")
+    return judged.join(shuffled(named), "id", "left").select("word", "form", F.coalesce("root_word", "word").alias("root"), "n", "n_near", "form_n")

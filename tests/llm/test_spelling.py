@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from linkrank.llm import spelling
+from linkrank.session import stored
 
 
 def near(a, b):
@@ -54,3 +55,14 @@ def test_words_of_documents(spark):
         want.update(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
     assert {r.word: r.n for r in spelling.word_counts(docs).collect()} == want
+
+
+def test_vocabulary_is_not_sent_to_every_task(spark, capsys):
+    # Small files, which Spark would otherwise send whole.
+    counts = stored(spark.createDataFrame([("colour", 9), ("color", 3), ("colours", 4)], "word string, n long"), "counts")
+    words = stored(spark.createDataFrame([(0, "colour"), (1, "color")], "id long, word string"), "words")
+    for result in (spelling.trie_pairs(words), spelling.near_words(words), spelling.spelling_variants(counts)):
+        capsys.readouterr()
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
