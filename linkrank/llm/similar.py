@@ -5,10 +5,12 @@ can be differences between two similar sets of that size, plus one.  Two
 similar sets then agree on at least one whole segment (pigeonhole), and the
 hash of a segment is the key under which they meet (after Deng et al., "An
 Efficient Partition Based Method for Exact Set Similarity Joins", PVLDB
-2015).  An empty segment says nothing and would bring unrelated documents
-together.  What is lost with it is made up for in the cheaper way: large sets
-get spare segments, one key each; small sets add the one-deletion neighbours
-of their filled segments, which bear one more difference each.
+2015).  Segments with few n-grams say little and would bring unrelated
+documents together.  Large sets therefore get spare segments, and only their
+fullest ones become keys: as many as two similar sets can differ in, plus
+one.  Small sets have no room for that; they make up for empty segments by
+the one-deletion neighbours of their filled ones, which bear one more
+difference each.
 """
 
 from __future__ import annotations
@@ -45,22 +47,30 @@ def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield distinct(grams[first : last - width + 1] if n >= width else runs(codes[first:last], n) if n else codes[:0])
 
 
+def most_apart(size: int, band: int, share: int) -> int:
+    """In how many n-grams a set of ``size`` can differ from a similar one that has keys of this band too."""
+    return (size + min(size * 100 // share, int(BANDS[band]))) * (100 - share) // (100 + share)
+
+
 @lru_cache(maxsize=None)
-def segments(band: int, share: int) -> tuple[int, int]:
-    """How many segments the sets of a band have, and how many of them may be empty.
+def segments(band: int, share: int) -> tuple[int, bool]:
+    """How many segments the sets of a band have, and whether a set can do without its emptiest ones.
 
-    Sets of up to *s* n-grams that are similar differ in at most
-    ``2 s (100 - share) / (100 + share)`` of them.  One more segment, and a
-    spare one for each that may be empty in both sets, leave one segment that
-    is filled and equal.  Small sets have no room for spare segments.
+    A segment with a single n-gram brings all texts with one common phrase
+    together, an empty one still more.  Of the counts that leave no empty
+    segment as a key, the one is taken that leaves the fewest with one n-gram.
     """
-    least = int(2 * BANDS[band] * (100 - share) // (100 + share)) + 1
-    smallest = int(BANDS[band - 1]) + 1 if band else 1
-    for count in range(least, 2 * least + 1):
-        empty = count * math.exp(-smallest / count)
-        if count - least >= empty + 5 * math.sqrt(empty):
-            return count, count - least
-    return least, 0
+    least = most_apart(int(BANDS[band]), band, share) + 1
+    sizes = (int(BANDS[band - 1]) + 1 if band else 1, int(BANDS[band]))
+    found = []
+    for count in range(least, 2 * least + 1, max(1, least // 64)):
+        left_out = [count - most_apart(n, band, share) - 1 for n in sizes]
+        empty = [count * math.exp(-n / count) for n in sizes]
+        thin = [e * (1 + n / count) for n, e in zip(sizes, empty)]
+        lack = [[f + 5 * math.sqrt(f) - out for f, out in zip(few, left_out)] for few in (empty, thin)]
+        if max(lack[0]) <= 0:
+            found.append((max(0, *lack[1]), count))
+    return (min(found)[1], True) if found else (least, False)
 
 
 def segment_keys(grams: np.ndarray, share: int) -> np.ndarray:
@@ -78,15 +88,21 @@ def segment_keys(grams: np.ndarray, share: int) -> np.ndarray:
         code = mix(grams + seed)
         total = np.zeros(count, np.uint64)
         np.add.at(total, place, code)
-        filled = np.bincount(place, minlength=count) > 0
+        size = np.bincount(place, minlength=count)
         segment = mix(np.arange(count, dtype=np.uint64) + (seed << np.uint64(20)))
-        keys.append(combine(segment[filled], total[filled]))
-        empty = count - int(filled.sum())
-        if empty > spare:
-            if not spare:
-                keys.append(combine(segment[place], total[place] - code))
-            if spare or 2 * empty >= count:
-                keys.append(combine(segment[~filled], total[~filled]))
+        every = combine(segment, total)
+        if spare:
+            # The fullest segment that two similar sets have in common is among these in both.
+            ranked = np.minimum(size, 255).astype(np.uint64) << np.uint64(56) | every >> np.uint64(8)
+            left_out = count - most_apart(len(grams), band, share) - 1
+            keys.append(np.partition(ranked, left_out)[left_out:])
+            continue
+        filled = size > 0
+        keys.append(every[filled])
+        if not filled.all():
+            keys.append(combine(segment[place], total[place] - code))
+            if 2 * int(filled.sum()) <= count:
+                keys.append(every[~filled])
     return distinct(np.concatenate(keys))
 
 

@@ -103,6 +103,25 @@ def test_word_edit_distance_matches_the_plain_table(monkeypatch):
             assert lines.edit_distance(x, y) == plain(x, y)
 
 
+def test_common_phrases_bring_no_large_texts_together():
+    draw = np.random.default_rng(7)
+    fresh = lambda n: draw.integers(0, 2**63, n).astype(np.uint64)
+    phrases = fresh(60)
+    for size in (400, 900, 2000, 4000):
+        texts = [similar.segment_keys(similar.distinct(np.append(phrases, fresh(size))), 80) for _ in range(60)]
+        met = sum(bool(len(np.intersect1d(x, y))) for i, x in enumerate(texts) for y in texts[:i])
+        assert met < 177, (size, met)  # a tenth of all pairs
+
+
+def test_sets_at_the_limit_share_a_key():
+    draw = np.random.default_rng(8)
+    for share in (80, 90):
+        for size in [*range(1, 80), 120, 200, 330, 500, 900, 2500]:
+            grams = draw.integers(0, 2**63, size).astype(np.uint64)
+            fewer = grams[size - -(-size * share // 100) :]
+            assert len(np.intersect1d(similar.segment_keys(grams, share), similar.segment_keys(fewer, share))), (share, size)
+
+
 def test_vector_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD", 150)
     make = np.random.default_rng(1)
